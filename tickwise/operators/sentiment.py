@@ -172,7 +172,7 @@ def guarded_scorer(scorer: Callable[[str], float | None]) -> Callable:
     ``scorer(text)`` otherwise, text passed as is. Each distinct text in a batch is scored once."""
     import pandas as pd
 
-    def score(texts: pd.Series) -> pd.Series:
+    def score(texts):
         out = pd.Series(0.0, index=texts.index, dtype="float64")
         mask = texts.notna() & (texts.str.len() > 0)
         if mask.any():
@@ -186,7 +186,14 @@ def guarded_scorer(scorer: Callable[[str], float | None]) -> Callable:
 
 def register_scorer(spark: SparkSession, name: str, scorer: Callable[[str], float | None]):
     """Register the guarded scorer as a SQL function ``name`` and return the Column UDF."""
-    udf = F.pandas_udf(guarded_scorer(scorer), T.DoubleType())
+    fn = guarded_scorer(scorer)
+    import pandas as pd
+
+    def scored(texts: pd.Series) -> pd.Series:
+        return fn(texts)
+
+    scored.__annotations__ = {"texts": pd.Series, "return": pd.Series}
+    udf = F.pandas_udf(scored, T.DoubleType())
     spark.udf.register(name, udf)
     return udf
 
