@@ -46,11 +46,25 @@ def sentiment_next_day_correlation(daily_sent: DataFrame, daily_ret: DataFrame)
          .rowsBetween(1, Window.unboundedFollowing))
     paired = (sent.unionByName(ret).withColumn("_next", F.first("_r", ignorenulls=True).over(w))
               .where((F.col("_kind") == 1) & F.col("_next").isNotNull()))
-    stats = paired.groupBy("SYMBOL").agg(
-        F.count(F.lit(1)).alias("PAIRS"), F.corr("_s", "_next").alias("_c"),
-        F.var_samp("_s").alias("_vs"), F.var_samp("_next").alias("_vr"))
-    ok = (F.col("PAIRS") >= 3) & (F.col("_vs") > 0) & (F.col("_vr") > 0)
-    return stats.select("SYMBOL", "PAIRS", F.when(ok & ~F.isnan("_c"), F.col("_c")).alias("CORRELATION"))
+    return pearson_by(paired, "SYMBOL", "_s", "_next", min_pairs=3).select(
+        "SYMBOL", F.col("_n").alias("PAIRS"), F.col("_corr").alias("CORRELATION"))
+
+
+def pearson_by(df: DataFrame, key: str, x: str, y: str, min_pairs: int = 2) -> DataFrame:
+    """Per ``key``: pair count ``_n`` and the Pearson correlation ``_corr`` of x and y.
+
+    Two passes (means, then centred sums) keep the result accurate; the correlation is NULL
+    below ``min_pairs`` pairs or when either series is constant.
+    """
+    means = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), F.avg(x).alias("_mx"), F.avg(y).alias("_my"),
+                                (F.min(x) < F.max(x)).alias("_vx"), (F.min(y) < F.max(y)).alias("_vy"))
+    dx = F.col(x) - F.col("_mx")
+    dy = F.col(y) - F.col("_my")
+    sums = df.join(means, key).groupBy(key, "_n", "_vx", "_vy").agg(
+        F.sum(dx * dy).alias("_sxy"), F.sum(dx * dx).alias("_sxx"), F.sum(dy * dy).alias("_syy"))
+    ok = (F.col("_n") >= min_pairs) & F.col("_vx") & F.col("_vy")
+    corr = F.try_divide(F.col("_sxy"), F.sqrt(F.col("_sxx") * F.col("_syy")))
+    return sums.select(key, "_n", F.when(ok, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), corr))).alias("_corr"))
 
 
 def symbol_coverage(active: DataFrame, prices: DataFrame, scored: DataFrame) -> DataFrame:
