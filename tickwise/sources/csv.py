@@ -26,12 +26,15 @@ _WRITE_OPTIONS = {
     "encoding": "UTF-8",
 }
 
+# An unquoted empty field reads as NULL and a quoted one as an empty string: the reader's
+# NULL marker is a text that never occurs, so only the parser's own empty-field value maps
+# to NULL.
 _READ_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
-    "nullValue": "",
+    "nullValue": "\u0000",
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
