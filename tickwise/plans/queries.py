@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tickwise import schemas
 from tickwise.operators import analytics, bars, correlation, features, indicators, news, prices, profile, sentiment, text
-from tickwise.plans import jobs
+from tickwise.plans import incremental, jobs
+from tickwise.sources.tables import table_path
 from tickwise.session import scratch_path
 from tickwise.sources.tables import conform, load, overwrite, read_table
 
@@ -375,3 +376,39 @@ def score_news_to_csv(spark, folder):
 
 def read_scores_csv(spark, folder):
     return score_news_to_csv(spark, folder)
+
+
+# ---- restartable runs ----------------------------------------------------------------
+
+def ingest_prices_incremental(spark, folder):
+    """Two runs over the landed responses: the first appends, the rerun finds nothing new."""
+    table = scratch_path(spark, "stock_prices")
+    for _ in range(2):
+        incremental.ingest_prices_incremental(spark, _t(spark, folder, "price_responses"), _t(spark, folder, "watchlist"), table)
+    return incremental.appended_rows(spark, table, schemas.STOCK_PRICES, [incremental.PRICE_LINEAGE])
+
+
+def ingest_news_incremental(spark, folder):
+    table = scratch_path(spark, "news_articles")
+    for _ in range(2):
+        incremental.ingest_news_incremental(spark, _t(spark, folder, "news_pages"), table)
+    return incremental.appended_rows(spark, table, schemas.NEWS_ARTICLES, incremental.NEWS_LINEAGE)
+
+
+def score_news_incremental(spark, folder):
+    table = scratch_path(spark, "news_articles_sentiment")
+    for _ in range(2):
+        incremental.score_news_incremental(spark, table_path(folder, "news_articles"),
+                                           _t(spark, folder, "sentiment_lexicon"), table)
+    return incremental.appended_rows(spark, table, schemas.NEWS_ARTICLES_SENTIMENT, [incremental.SCORE_LINEAGE])
+
+
+def daily_signal_run(spark, folder):
+    """The combined run over a fresh copy of the stored price and article tables."""
+    stock, arts = scratch_path(spark, "stock_prices"), scratch_path(spark, "news_articles")
+    _t(spark, folder, "stock_prices").write.parquet(stock)
+    _t(spark, folder, "news_articles").write.parquet(arts)
+    return incremental.daily_signal_run(
+        spark, _t(spark, folder, "price_responses"), _t(spark, folder, "watchlist"), _t(spark, folder, "news_pages"),
+        _t(spark, folder, "sentiment_lexicon"), stock, arts, scratch_path(spark, "news_articles_sentiment"),
+        scratch_path(spark, "features_csv"))

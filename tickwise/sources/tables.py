@@ -37,15 +37,19 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def append(df: DataFrame, path: str) -> int:
+def append(df: DataFrame, path: str, one_file_per_task: bool = False) -> int:
     """Append ``df`` to the table at ``path`` and return the number of rows inserted.
 
     The count comes from an ``Observation`` on the write itself, so the input is read once.
-    An input without rows writes nothing, and earlier files stay as they are.
+    ``one_file_per_task`` keeps each task's rows in a single file whatever the session's
+    records-per-file limit.
     """
     obs = Observation("appended")
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    observed.write.mode("append").parquet(path)
+    writer = observed.write.mode("append")
+    if one_file_per_task:
+        writer = writer.option("maxRecordsPerFile", 0)
+    writer.parquet(path)
     return int(obs.get["rows"])
 
 
