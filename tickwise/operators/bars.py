@@ -103,11 +103,13 @@ def bars_from_ticks(ticks: DataFrame, minutes: int = 5) -> DataFrame:
     """
     prints = distinct_prints(ticks).where(F.col("price").isNotNull())
     order = F.struct("ts", "trade_id")
-    return (prints.withColumn("TS", window_start("ts", minutes)).groupBy("symbol", "TS").agg(
+    # the window start gets its own name first: column names ignore case, so a "TS"
+    # column would replace the print time "ts"
+    return (prints.withColumn("_w", window_start("ts", minutes)).groupBy("symbol", "_w").agg(
         F.min_by("price", order).alias("OPEN"), F.max("price").alias("HIGH"),
         F.min("price").alias("LOW"), F.max_by("price", order).alias("CLOSE"),
         F.sum(F.coalesce("size", F.lit(0))).cast("bigint").alias("VOLUME"),
-        F.count(F.lit(1)).alias("TRADES")))
+        F.count(F.lit(1)).alias("TRADES")).withColumnRenamed("_w", "TS"))
 
 
 def vwap_daily(ticks: DataFrame) -> DataFrame:

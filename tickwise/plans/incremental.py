@@ -101,14 +101,19 @@ def score_news_incremental(spark: SparkSession, articles_table: str, lexicon: Da
     them to the sentiment table; every input row, repeats included, is scored once."""
     arts = spark.read.schema(schemas.NEWS_ARTICLES).parquet(articles_table).select(
         "*", F.col("_metadata.file_path").alias("_source_file"))
+    return score_rows_incremental(spark, arts, lexicon, table, default_symbol)
+
+
+def score_rows_incremental(spark: SparkSession, arts: DataFrame, lexicon: DataFrame, table: str,
+                           default_symbol: str = "AAPL") -> JobResult:
+    """Score article rows tagged with ``_source_file`` whose file is not yet in the table."""
     committed = _committed(spark, table, schemas.NEWS_ARTICLES_SENTIMENT, [SCORE_LINEAGE])
     if committed is not None:
         arts = arts.join(committed, "_source_file", "left_anti")
     scored = sentiment.add_sentiment(arts, lexicon)
-    shaped = sentiment.with_default_symbol(scored.drop("_source_file"), default_symbol)
-    rows = scored.select(*[F.col(c) for c in ("TITLE", "CONTENT", "PUBLISHED_AT")],
-                         F.lit(default_symbol).alias("SYMBOL"), "SENTIMENT_SCORE", "_source_file")
-    rows = rows.select(*[F.col(c).cast(shaped.schema[c].dataType) for c in shaped.columns], "_source_file")
+    rows = scored.select(F.col("TITLE"), F.col("CONTENT"), F.col("PUBLISHED_AT").cast("timestamp"),
+                         F.lit(default_symbol).alias("SYMBOL"), F.col("SENTIMENT_SCORE").cast("double"),
+                         "_source_file")
     if not has_rows(rows):
         log.info("no new articles to score")
         return JobResult(0, None)

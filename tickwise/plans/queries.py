@@ -412,3 +412,60 @@ def daily_signal_run(spark, folder):
         spark, _t(spark, folder, "price_responses"), _t(spark, folder, "watchlist"), _t(spark, folder, "news_pages"),
         _t(spark, folder, "sentiment_lexicon"), stock, arts, scratch_path(spark, "news_articles_sentiment"),
         scratch_path(spark, "features_csv"))
+
+
+# ---- streaming jobs over the landed tables ---------------------------------------------------
+
+def _stream_dirs(spark, name):
+    return scratch_path(spark, name), scratch_path(spark, name + "_checkpoint")
+
+
+def streaming_price_ingest(spark, folder):
+    from tickwise.streaming import jobs as st
+    table, ck = _stream_dirs(spark, "stock_prices")
+    st.run_available(st.price_ingest(spark, table_path(folder, "price_responses"), _t(spark, folder, "watchlist"), table, ck))
+    return incremental.appended_rows(spark, table, schemas.STOCK_PRICES, [incremental.PRICE_LINEAGE])
+
+
+def streaming_news_ingest(spark, folder):
+    from tickwise.streaming import jobs as st
+    table, ck = _stream_dirs(spark, "news_articles")
+    st.run_available(st.news_ingest(spark, table_path(folder, "news_pages"), table, ck))
+    return incremental.appended_rows(spark, table, schemas.NEWS_ARTICLES, incremental.NEWS_LINEAGE)
+
+
+def streaming_article_scoring(spark, folder):
+    from tickwise.streaming import jobs as st
+    table, ck = _stream_dirs(spark, "news_articles_sentiment")
+    st.run_available(st.article_scoring(spark, table_path(folder, "news_articles"), _t(spark, folder, "sentiment_lexicon"), table, ck))
+    return incremental.appended_rows(spark, table, schemas.NEWS_ARTICLES_SENTIMENT, [incremental.SCORE_LINEAGE])
+
+
+def streaming_bars_from_ticks(spark, folder):
+    from tickwise.streaming import jobs as st
+    table, ck = _stream_dirs(spark, "tick_bars")
+    st.run_available(st.tick_bars(spark, table_path(folder, "price_ticks"), table, ck))
+    st.close_tick_bars(spark, _t(spark, folder, "price_ticks"), table)
+    return st.read_appended(spark, table, st.BAR_TABLE)
+
+
+def streaming_symbol_sentiment(spark, folder):
+    from tickwise.streaming import jobs as st
+    table, ck = _stream_dirs(spark, "symbol_sentiment")
+    st.run_available(st.symbol_sentiment(spark, table_path(folder, "news_articles_sentiment"), table, ck))
+    return spark.read.parquet(table)
+
+
+def streaming_extended_features(spark, folder):
+    from tickwise.streaming import jobs as st
+    table, ck = _stream_dirs(spark, "features")
+    st.run_available(st.extended_features(spark, table_path(folder, "stock_prices"),
+                                          table_path(folder, "news_articles_sentiment"), table, ck))
+    return spark.read.parquet(table)
+
+
+def streaming_merge_price_bars(spark, folder):
+    from tickwise.streaming import jobs as st
+    table, ck = _stream_dirs(spark, "bar_versions")
+    st.run_available(st.merge_price_bars(spark, table_path(folder, "price_responses"), table, ck))
+    return st.current_bars(spark, table)
