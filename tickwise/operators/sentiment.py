@@ -124,7 +124,7 @@ def _exclamations(text: Column, rules: ScoringRules) -> Column:
 
 def score_texts(texts: DataFrame, lexicon: DataFrame, rules: ScoringRules = DEFAULT_RULES,
                 key: str = "_ck", text: str = "CONTENT") -> DataFrame:
-    """Score distinct texts: ``texts`` has one row per ``key``; returns (key, SENTIMENT_SCORE)
+    """Score distinct texts: ``texts`` has one row per ``key``; returns (key, _score)
     for the texts with at least one lexicon match (all others score 0.0)."""
     lex = broadcast_if_small(lexicon.select(F.col("term").alias("_term"), F.col("valence").alias("_v")))
     tokens = explode_tokens(texts, key, text, rules)
@@ -134,7 +134,7 @@ def score_texts(texts: DataFrame, lexicon: DataFrame, rules: ScoringRules = DEFA
     s = F.round(F.col("_s"), rules.sum_decimals)
     s = s + F.signum(s) * rules.exclamation_step * F.col("_bang")
     score = F.round(s / F.sqrt(s * s + rules.normaliser), rules.score_decimals)
-    return summed.select(key, score.alias("SENTIMENT_SCORE"))
+    return summed.select(key, score.alias("_score"))
 
 
 def add_sentiment(articles: DataFrame, lexicon: DataFrame, rules: ScoringRules = DEFAULT_RULES,
@@ -144,11 +144,13 @@ def add_sentiment(articles: DataFrame, lexicon: DataFrame, rules: ScoringRules =
     NULL or empty text scores 0.0. Each distinct text is scored once.
     """
     keyed = articles.withColumn("_ck", F.when(F.length(F.col(text)) > 0, content_key(F.col(text))))
+    keyed = keyed.drop(out) if out in articles.columns else keyed
     texts = (keyed.where(F.col("_ck").isNotNull())
              .groupBy("_ck").agg(F.any_value(F.col(text)).alias("_text")))
     scores = score_texts(texts, lexicon, rules, key="_ck", text="_text")
     joined = keyed.join(scores, "_ck", "left")
-    return joined.select(*articles.columns, F.coalesce(F.col("SENTIMENT_SCORE"), F.lit(0.0)).alias(out))
+    kept = [c for c in articles.columns if c != out]
+    return joined.select(*kept, F.coalesce(F.col("_score"), F.lit(0.0)).alias(out))
 
 
 def lexicon_term_hits(articles: DataFrame, lexicon: DataFrame) -> DataFrame:

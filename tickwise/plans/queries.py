@@ -469,3 +469,28 @@ def streaming_merge_price_bars(spark, folder):
     table, ck = _stream_dirs(spark, "bar_versions")
     st.run_available(st.merge_price_bars(spark, table_path(folder, "price_responses"), table, ck))
     return st.current_bars(spark, table)
+
+
+# ---- learned models ----------------------------------------------------------------------
+
+def sentiment_model_from_scores(spark, folder):
+    """Train the text regressor on stored scores (model saved under the shared folder), log
+    its held-out error next to the constant baseline's, and score every stored article."""
+    from tickwise.operators import models
+    lex = _t(spark, folder, "sentiment_lexicon")
+    model, report = models.train_sentiment_model(_t(spark, folder, "news_articles_sentiment"), lex,
+                                                 model_path=scratch_path(spark, "sentiment_model"))
+    print(f"held-out MAE {report.model_mae} vs baseline {report.baseline_mae} on {report.rows} rows")
+    return models.predict_sentiment(model, _t(spark, folder, "news_articles"), lex)
+
+
+def next_day_direction_model(spark, folder):
+    from tickwise.operators import models
+    return models.next_day_direction(daily_features(spark, folder))
+
+
+def symbol_clusters(spark, folder):
+    from tickwise.operators import models
+    clean = _clean(spark, folder).select("SYMBOL", (F.col("CLOSE") / F.col("OPEN") - 1).alias("RET"))
+    prof = models.symbol_profiles(clean, _daily_returns(spark, folder), sentiment_features(spark, folder))
+    return models.symbol_clusters(prof)
