@@ -7,4 +7,12 @@ function; reads and writes sit at the edges (``tickwise.sources``) and end-to-en
 in ``tickwise.plans``.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Functions that run in Python workers (grouped pandas functions, pandas UDFs) travel with
+# the task by value, so executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["session", "schemas"]

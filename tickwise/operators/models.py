@@ -126,16 +126,18 @@ def symbol_profiles(clean_returns: DataFrame, daily: DataFrame, sentiment_by_sym
 
 
 def symbol_clusters(profiles: DataFrame, k: int = 4, seed: int = 17) -> DataFrame:
-    """K-means (k-means|| initialisation, Lloyd iterations) over standardised profiles."""
+    """K-means (k-means|| initialisation, Lloyd iterations) over standardised profiles.
+
+    ``k`` is lowered to the number of distinct profiles when there are fewer; with a single
+    distinct profile every symbol is cluster 0.
+    """
     cols = [c for c in profiles.columns if c != "SYMBOL"]
+    distinct = profiles.select(*cols).distinct().count()
+    k_eff = min(k, distinct)
+    if k_eff < 2:
+        return profiles.select("SYMBOL", *cols, F.lit(0).alias("CLUSTER"))
     pipe = Pipeline(stages=[VectorAssembler(inputCols=cols, outputCol="_v"),
                             StandardScaler(inputCol="_v", outputCol="_features", withMean=True, withStd=True),
-                            KMeans(featuresCol="_features", predictionCol="CLUSTER", k=k, seed=seed, maxIter=50)])
-    n = profiles.count()
-    if n == 0:
-        return profiles.withColumn("CLUSTER", F.lit(None).cast("int"))
+                            KMeans(featuresCol="_features", predictionCol="CLUSTER", k=k_eff, seed=seed, maxIter=50)])
     model = pipe.fit(profiles)
-    if n < k:
-        pipe.getStages()[-1].setK(max(1, n))
-        model = pipe.fit(profiles)
     return model.transform(profiles).select("SYMBOL", *cols, F.col("CLUSTER").cast("int"))
