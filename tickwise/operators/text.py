@@ -79,11 +79,17 @@ def stratified_article_sample(articles: DataFrame, fraction: float = 0.1, seed:
 
 
 def shingles(tokens: str = "_toks", size: int = 3):
-    """Distinct runs of ``size`` consecutive tokens of an array column of tokens."""
+    """Distinct runs of ``size`` consecutive tokens of an array column of tokens.
+
+    The runs are built by zipping ``size`` shifted slices of the array, so the per-element
+    function only sees its own element and every slice is taken once per row (a lambda that
+    referred to the whole array would make the optimiser rebuild it for every element).
+    """
     toks = F.col(tokens)
     n = F.size(toks)
-    starts = F.sequence(F.lit(1), F.greatest(n - size + 1, F.lit(1)))
-    runs = F.transform(starts, lambda i: F.array_join(F.slice(toks, i, size), " "))
+    m = n - size + 1
+    parts = [F.slice(toks, j + 1, m).alias(f"p{j}") for j in range(size)]
+    runs = F.transform(F.arrays_zip(*parts), lambda z: F.concat_ws(" ", *[z[f"p{j}"] for j in range(size)]))
     return F.when(n >= size, F.array_distinct(runs))
 
 
@@ -92,38 +98,39 @@ def near_duplicate_articles(articles: DataFrame, threshold: float = 0.8, bands:
     """Pairs of distinct articles (RAW_A < RAW_B) whose 3-token shingle sets have Jaccard
     similarity of at least ``threshold``, with the exact similarity.
 
-    Candidates come from MinHash banding: each article gets bands * rows_per_band min-hashes
-    computed inside its row, and two articles become candidates when all hashes of any band
-    agree. With 20 bands of 5 rows a pair at similarity 0.9 is missed with probability below
-    1e-7, while pairs below 0.5 rarely meet. Candidate pairs then get their exact Jaccard
-    similarity from the shingle arrays and are filtered by ``threshold``.
-
-    Token, shingle and hash arrays are kept as columns of their own (each referenced twice by
-    the next projection, so the optimiser does not inline them into the per-element lambdas
-    and every array is built once per article).
+    Candidates come from MinHash banding. Each article's distinct shingles are exploded to
+    rows and its bands * rows_per_band min-hashes are one aggregation per article (min of
+    seeded 64-bit hashes, all code-generated). Two articles become candidates when all
+    hashes of any band agree: with 20 bands of 5 rows a pair at similarity 0.9 is missed
+    with probability below 1e-7, while pairs below 0.5 rarely meet. Candidates then get the
+    exact similarity from their shingle arrays and are filtered by ``threshold``.
     """
     k = bands * rows_per_band
-    docs = (articles.groupBy("RAW").agg(F.any_value("CONTENT").alias("CONTENT"))
-            .select("RAW", split_tokens(F.lower(F.col("CONTENT"))).alias("_toks")))
-    docs = docs.select("RAW", F.size("_toks").alias("_nt"), shingles("_toks").alias("_sh"))
-    docs = docs.where(F.col("_sh").isNotNull()).select("RAW", "_sh")
-    hashed = docs.select("RAW", "_sh", F.transform("_sh", lambda x: F.xxhash64(x, F.lit(seed))).alias("_h"))
-    sig = F.transform(F.sequence(F.lit(0), F.lit(k - 1)),
-                      lambda i: F.array_min(F.transform(F.col("_h"), lambda h: F.xxhash64(h, i))))
-    signed = hashed.select("RAW", F.size("_h").alias("_nh"), sig.alias("_sig"))
-    band_keys = F.transform(
-        F.sequence(F.lit(0), F.lit(bands - 1)),
-        lambda b: F.struct(b.alias("band"), F.xxhash64(F.slice(F.col("_sig"), b * rows_per_band + 1, rows_per_band)).alias("key")))
-    banded = (signed.select("RAW", F.size("_sig").alias("_ns"), F.explode(band_keys).alias("_b"))
-              .select("RAW", "_b.band", "_b.key"))
+    # articles are keyed by the SHA-256 of RAW from here on, so exploded rows carry 32 bytes
+    # instead of the whole article text
+    raw = articles.groupBy("RAW").agg(F.any_value("CONTENT").alias("CONTENT")).withColumn("_id", F.sha2("RAW", 256))
+    docs = raw.select("_id", split_tokens(F.lower(F.col("CONTENT"))).alias("_toks"))
+    docs = docs.select("_id", shingles("_toks").alias("_sh"))
+    docs = docs.where(F.col("_sh").isNotNull()).select("_id", "_sh")
+    hashed = docs.select("_id", F.explode("_sh").alias("_s")).select("_id", F.xxhash64("_s", F.lit(seed)).alias("_h"))
+    sig = hashed.groupBy("_id").agg(*[F.min(F.xxhash64("_h", F.lit(i))).alias(f"_m{i}") for i in range(k)])
+    band_keys = F.array(*[
+        F.struct(F.lit(b).alias("band"),
+                 F.xxhash64(*[F.col(f"_m{b * rows_per_band + j}") for j in range(rows_per_band)]).alias("key"))
+        for b in range(bands)])
+    banded = sig.select("_id", F.explode(band_keys).alias("_b")).select("_id", "_b.band", "_b.key")
     a, b = banded.alias("a"), banded.alias("b")
     cand = (a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.key") == F.col("b.key"))
-                   & (F.col("a.RAW") < F.col("b.RAW")))
-            .select(F.col("a.RAW").alias("RAW_A"), F.col("b.RAW").alias("RAW_B")).distinct())
-    sa = docs.select(F.col("RAW").alias("RAW_A"), F.col("_sh").alias("_sa"))
-    sb = docs.select(F.col("RAW").alias("RAW_B"), F.col("_sh").alias("_sb"))
+                   & (F.col("a._id") != F.col("b._id")))
+            .select(F.col("a._id").alias("_ia"), F.col("b._id").alias("_ib")).distinct())
+    names = raw.select("_id", "RAW")
+    cand = (cand.join(names.select(F.col("_id").alias("_ia"), F.col("RAW").alias("RAW_A")), "_ia")
+            .join(names.select(F.col("_id").alias("_ib"), F.col("RAW").alias("RAW_B")), "_ib")
+            .where(F.col("RAW_A") < F.col("RAW_B")))
+    sa = docs.select(F.col("_id").alias("_ia"), F.col("_sh").alias("_sa"))
+    sb = docs.select(F.col("_id").alias("_ib"), F.col("_sh").alias("_sb"))
     inter = F.size(F.array_intersect("_sa", "_sb"))
     union = F.size(F.array_union("_sa", "_sb"))
     sim = inter / union
-    return (cand.join(sa, "RAW_A").join(sb, "RAW_B").select("RAW_A", "RAW_B", sim.alias("SIMILARITY"))
+    return (cand.join(sa, "_ia").join(sb, "_ib").select("RAW_A", "RAW_B", sim.alias("SIMILARITY"))
             .where(F.col("SIMILARITY") >= threshold))

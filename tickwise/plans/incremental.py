@@ -24,7 +24,7 @@ from pyspark.sql.utils import AnalysisException
 from tickwise import schemas
 from tickwise.operators import news, prices, sentiment
 from tickwise.plans.jobs import JobResult
-from tickwise.sources.tables import append, conform, has_rows
+from tickwise.sources.tables import Staged, append, conform
 
 log = logging.getLogger("tickwise")
 
@@ -54,9 +54,14 @@ def _committed(spark: SparkSession, table: str, schema: T.StructType, lineage: l
     return existing.where(F.col(names[0]).isNotNull()).select(*names).distinct()
 
 
-def _append_by_input(rows: DataFrame, keys: list[str], table: str) -> int:
-    """Append with every input's rows in one task (and so in one file)."""
-    return append(rows.repartition(*[F.col(k) for k in keys]), table, one_file_per_task=True)
+def _append_by_input(df: DataFrame, keys: list[str], table: str, rows: int | None = None,
+                     sort: tuple[str, ...] = ()) -> int:
+    """Append with every input's rows in one task (and so in one file), optionally sorted
+    within each file."""
+    out = df.repartition(*[F.col(k) for k in keys])
+    if sort:
+        out = out.sortWithinPartitions(*sort)
+    return append(out, table, one_file_per_task=True, rows=rows)
 
 
 def ingest_prices_incremental(spark: SparkSession, responses: DataFrame, watchlist: DataFrame,
@@ -69,10 +74,11 @@ def ingest_prices_incremental(spark: SparkSession, responses: DataFrame, watchli
     bars = prices.price_bars_flattened(prices.watchlist_responses(fresh, watchlist))
     rows = bars.select(*[F.col(f.name) for f in schemas.STOCK_PRICES.fields],
                        F.col("response_id").alias("_response_id"))
-    if not has_rows(rows):
-        log.info("no new bars")
-        return JobResult(0, None)
-    n = _append_by_input(rows.sortWithinPartitions("SYMBOL", "TS"), ["_response_id"], table)
+    with Staged(rows) as staged:
+        if staged.rows == 0:
+            log.info("no new bars")
+            return JobResult(0, None)
+        n = _append_by_input(staged.df, ["_response_id"], table, rows=staged.rows, sort=("SYMBOL", "TS"))
     log.info("inserted %d rows into %s", n, table)
     return JobResult(n, table)
 
@@ -87,10 +93,11 @@ def ingest_news_incremental(spark: SparkSession, pages: DataFrame, table: str, m
         kept = kept.join(committed, (kept["fetch_id"] == committed["_fetch_id"]) & (kept["page"] == committed["_page"]),
                          "left_anti")
     rows = kept.select(*news.ARTICLE_COLUMNS, F.col("fetch_id").alias("_fetch_id"), F.col("page").alias("_page"))
-    if not has_rows(rows):
-        log.info("no new articles")
-        return JobResult(0, None)
-    n = _append_by_input(rows, ["_fetch_id", "_page"], table)
+    with Staged(rows) as staged:
+        if staged.rows == 0:
+            log.info("no new articles")
+            return JobResult(0, None)
+        n = _append_by_input(staged.df, ["_fetch_id", "_page"], table, rows=staged.rows)
     log.info("inserted %d rows into %s", n, table)
     return JobResult(n, table)
 
@@ -114,10 +121,11 @@ def score_rows_incremental(spark: SparkSession, arts: DataFrame, lexicon: DataFr
     rows = scored.select(F.col("TITLE"), F.col("CONTENT"), F.col("PUBLISHED_AT").cast("timestamp"),
                          F.lit(default_symbol).alias("SYMBOL"), F.col("SENTIMENT_SCORE").cast("double"),
                          "_source_file")
-    if not has_rows(rows):
-        log.info("no new articles to score")
-        return JobResult(0, None)
-    n = _append_by_input(rows, ["_source_file"], table)
+    with Staged(rows) as staged:
+        if staged.rows == 0:
+            log.info("no new articles to score")
+            return JobResult(0, None)
+        n = _append_by_input(staged.df, ["_source_file"], table, rows=staged.rows)
     log.info("inserted %d rows into %s", n, table)
     return JobResult(n, table)
 

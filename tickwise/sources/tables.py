@@ -37,20 +37,22 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def append(df: DataFrame, path: str, one_file_per_task: bool = False) -> int:
+def append(df: DataFrame, path: str, one_file_per_task: bool = False, rows: int | None = None) -> int:
     """Append ``df`` to the table at ``path`` and return the number of rows inserted.
 
-    The count comes from an ``Observation`` on the write itself, so the input is read once.
-    ``one_file_per_task`` keeps each task's rows in a single file whatever the session's
-    records-per-file limit.
+    Without a known ``rows`` count, the count comes from an ``Observation`` on the write
+    itself, so the input is read once. ``one_file_per_task`` keeps each task's rows in a
+    single file whatever the session's records-per-file limit.
     """
-    obs = Observation("appended")
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    writer = observed.write.mode("append")
+    obs = None
+    if rows is None:
+        obs = Observation("appended")
+        df = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+    writer = df.write.mode("append")
     if one_file_per_task:
         writer = writer.option("maxRecordsPerFile", 0)
     writer.parquet(path)
-    return int(obs.get["rows"])
+    return int(obs.get["rows"]) if obs is not None else rows
 
 
 def overwrite(df: DataFrame, path: str) -> int:
@@ -64,3 +66,22 @@ def overwrite(df: DataFrame, path: str) -> int:
 def has_rows(df: DataFrame) -> bool:
     """Empty-input guard: true when ``df`` has at least one row (reads at most one row)."""
     return not df.isEmpty()
+
+
+class Staged:
+    """A batch kept (memory, then local disk) while a job counts it and writes it, so the
+    empty-input guard and the write share one computation; ``rows`` is its row count.
+    Lost blocks are recomputed from lineage, so executor loss costs time, not correctness."""
+
+    def __init__(self, df: DataFrame):
+        from pyspark import StorageLevel
+
+        self.df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        self.rows = 0
+
+    def __enter__(self) -> "Staged":
+        self.rows = self.df.count()
+        return self
+
+    def __exit__(self, *exc) -> None:
+        self.df.unpersist()
