@@ -141,16 +141,19 @@ def add_sentiment(articles: DataFrame, lexicon: DataFrame, rules: ScoringRules =
                   text: str = "CONTENT", out: str = "SENTIMENT_SCORE") -> DataFrame:
     """Every input row, repeats kept, plus ``out``: the compound score of ``text``.
 
-    NULL or empty text scores 0.0. Each distinct text is scored once.
+    NULL or empty text scores 0.0 without joining, so those rows never gather in one join
+    partition. Distinct texts are found by a hash aggregation keyed on (key, text) and each
+    is scored once; a hot repeated text is split by adaptive skew-join handling.
     """
-    keyed = articles.withColumn("_ck", F.when(F.length(F.col(text)) > 0, content_key(F.col(text))))
-    keyed = keyed.drop(out) if out in articles.columns else keyed
-    texts = (keyed.where(F.col("_ck").isNotNull())
-             .groupBy("_ck").agg(F.any_value(F.col(text)).alias("_text")))
-    scores = score_texts(texts, lexicon, rules, key="_ck", text="_text")
-    joined = keyed.join(scores, "_ck", "left")
     kept = [c for c in articles.columns if c != out]
-    return joined.select(*kept, F.coalesce(F.col("_score"), F.lit(0.0)).alias(out))
+    base = articles.select(*kept, F.col(text).alias("_text_in"))
+    has_text = F.coalesce(F.length("_text_in") > 0, F.lit(False))
+    keyed = base.where(has_text).withColumn("_ck", content_key(F.col("_text_in")))
+    empty = base.where(~has_text).select(*kept, F.lit(0.0).alias(out))
+    texts = keyed.select("_ck", F.col("_text_in").alias("_text")).distinct()
+    scores = score_texts(texts, lexicon, rules, key="_ck", text="_text")
+    joined = keyed.join(scores, "_ck", "left").select(*kept, F.coalesce(F.col("_score"), F.lit(0.0)).alias(out))
+    return joined.unionByName(empty)
 
 
 def lexicon_term_hits(articles: DataFrame, lexicon: DataFrame) -> DataFrame:
