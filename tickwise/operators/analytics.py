@@ -167,7 +167,8 @@ def article_symbol_tags(articles: DataFrame, active: DataFrame) -> DataFrame:
     symbols = (active.where("ACTIVE").select("SYMBOL")
                .where(F.col("SYMBOL").rlike(r"^[\p{L}\p{Nd}]+$")).distinct())
     symbols = broadcast_if_small(symbols)
-    distinct = articles.groupBy("RAW").agg(F.any_value(F.struct("URL", "TITLE", "DESCRIPTION", "CONTENT")).alias("_a"))
+    distinct = (articles.select("RAW", "URL", "TITLE", "DESCRIPTION", "CONTENT").distinct()
+                .select("RAW", F.struct("URL", "TITLE", "DESCRIPTION", "CONTENT").alias("_a")))
     pieces = F.concat(
         F.coalesce(F.split(F.col("_a.TITLE"), NON_WORD_CHAR + "+"), F.array().cast("array<string>")),
         F.coalesce(F.split(F.col("_a.DESCRIPTION"), NON_WORD_CHAR + "+"), F.array().cast("array<string>")),

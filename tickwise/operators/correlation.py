@@ -56,11 +56,18 @@ def _pair_block(pdf: pd.DataFrame, min_days: int) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["SYMBOL_A", "SYMBOL_B", "DAYS", "CORRELATION"])
 
 
-def return_correlation_pairs(returns: DataFrame, min_days: int = 20, blocks: int = 4) -> DataFrame:
+def return_correlation_pairs(returns: DataFrame, min_days: int = 20, block_size: int = 256) -> DataFrame:
     """Pearson correlation of RETURN over common DAYs for every symbol pair A < B with at least
-    ``min_days`` common days; NULL when either series is constant over those days."""
+    ``min_days`` common days; NULL when either series is constant over those days.
+
+    Symbols are hashed into about (symbols / block_size) blocks, giving one task per pair of
+    blocks; only the symbol count reaches the driver.
+    """
     r = (returns.where(F.col("RETURN").isNotNull() & F.col("SYMBOL").isNotNull())
-         .select("SYMBOL", "DAY", "RETURN")
+         .select("SYMBOL", "DAY", "RETURN"))
+    n_symbols = r.select("SYMBOL").distinct().count()
+    blocks = max(1, -(-n_symbols // block_size))
+    r = (r
          .withColumn("_blk", F.pmod(F.xxhash64("SYMBOL"), F.lit(blocks)).cast("int")))
     # each row goes to the tasks of every block pair containing its block
     other = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("_other")

@@ -19,8 +19,7 @@ def duplicate_content_groups(articles: DataFrame) -> DataFrame:
     """Groups of distinct articles (RAW) whose content matches apart from case and spacing."""
     a = (articles.where(F.col("CONTENT").isNotNull()).withColumn("CONTENT_KEY", content_key_normalised())
          .where(F.col("CONTENT_KEY") != ""))
-    per_raw = a.groupBy("CONTENT_KEY", "RAW").agg(
-        F.any_value("SOURCE").alias("_src"), F.min("PUBLISHED_AT").alias("_pub"))
+    per_raw = a.groupBy("CONTENT_KEY", "RAW", F.col("SOURCE").alias("_src")).agg(F.min("PUBLISHED_AT").alias("_pub"))
     return (per_raw.groupBy("CONTENT_KEY").agg(
         F.count(F.lit(1)).alias("ARTICLES"), F.countDistinct("_src").alias("SOURCES"),
         F.min("_pub").alias("FIRST_PUBLISHED")).where(F.col("ARTICLES") >= 2))
@@ -73,9 +72,10 @@ def stratified_article_sample(articles: DataFrame, fraction: float = 0.1, seed:
     The coin is a hash of (seed, RAW), so the sample is reproducible whatever the partitioning,
     and is independent within every outlet stratum.
     """
-    distinct = articles.groupBy("RAW").agg(F.any_value(F.struct(*[c for c in ARTICLE_COLUMNS if c != "RAW"])).alias("_a"))
     u = (F.xxhash64(F.lit(seed), F.col("RAW")).bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / float(1 << 53))
-    return distinct.where(u < fraction).select(*[F.col(f"_a.{c}").alias(c) if c != "RAW" else F.col("RAW") for c in ARTICLE_COLUMNS])
+    # the coin depends on RAW alone, so copies of an article agree; sampling before the
+    # de-duplication shuffles only the kept tenth
+    return articles.where(u < fraction).select(*ARTICLE_COLUMNS).distinct()
 
 
 def shingles(tokens: str = "_toks", size: int = 3):
@@ -108,7 +108,7 @@ def near_duplicate_articles(articles: DataFrame, threshold: float = 0.8, bands:
     k = bands * rows_per_band
     # articles are keyed by the SHA-256 of RAW from here on, so exploded rows carry 32 bytes
     # instead of the whole article text
-    raw = articles.groupBy("RAW").agg(F.any_value("CONTENT").alias("CONTENT")).withColumn("_id", F.sha2("RAW", 256))
+    raw = articles.select("RAW", "CONTENT").distinct().withColumn("_id", F.sha2("RAW", 256))
     docs = raw.select("_id", split_tokens(F.lower(F.col("CONTENT"))).alias("_toks"))
     docs = docs.select("_id", shingles("_toks").alias("_sh"))
     docs = docs.where(F.col("_sh").isNotNull()).select("_id", "_sh")

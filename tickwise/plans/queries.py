@@ -353,7 +353,7 @@ def article_symbol_tags(spark, folder):
 def tagged_extended_features(spark, folder):
     arts = _t(spark, folder, "news_articles")
     tags = analytics.article_symbol_tags(arts, _active(spark, folder))
-    distinct = arts.groupBy("RAW").agg(F.any_value("CONTENT").alias("CONTENT"))
+    distinct = arts.select("RAW", "CONTENT").distinct()
     scored = sentiment.add_sentiment(distinct, _t(spark, folder, "sentiment_lexicon"))
     return analytics.tagged_extended_features(_t(spark, folder, "stock_prices"), tags, scored)
 
