@@ -131,12 +131,13 @@ def news_price_reaction(scored: DataFrame, clean: DataFrame, horizon_minutes: in
                     .where(F.col("_kind") == 1).select("SYMBOL", "_day", "_ev", "_hit"))
         # fallback: last bar of the latest earlier day with bars
         last_of_day = b.groupBy("SYMBOL", "_day").agg(F.max_by(F.struct("TS", "CLOSE"), "_end").alias("_last"))
-        ev_days = same_day.select("SYMBOL", "_day").distinct().withColumn("_k", F.lit(1))
-        day_rows = last_of_day.select("SYMBOL", "_day", F.lit(0).alias("_k"), "_last").unionByName(
+        # on one day the event row sorts before that day's bars, so only earlier days count
+        ev_days = same_day.select("SYMBOL", "_day").distinct().withColumn("_k", F.lit(0))
+        day_rows = last_of_day.select("SYMBOL", "_day", F.lit(1).alias("_k"), "_last").unionByName(
             ev_days.withColumn("_last", F.lit(None).cast("struct<TS:timestamp_ntz,CLOSE:double>")))
         wd = Window.partitionBy("SYMBOL").orderBy("_day", "_k").rowsBetween(Window.unboundedPreceding, -1)
         prev = (day_rows.withColumn("_prev", F.last("_last", ignorenulls=True).over(wd))
-                .where(F.col("_k") == 1).select("SYMBOL", "_day", "_prev"))
+                .where(F.col("_k") == 0).select("SYMBOL", "_day", "_prev"))
         return (same_day.join(prev, ["SYMBOL", "_day"], "left")
                 .select("SYMBOL", "_ev", F.lit(label).alias("_role"), F.coalesce("_hit", "_prev").alias("_hit")))
 
