@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tickwise.operators import sentiment
 from tickwise.sources.tables import load
 
+# a made-up lexicon and sentences for the test
 LEXICON = [("good", 2.0), ("best", 3.0), ("gain", 1.5), ("bad", -2.5), ("weak", -1.5), ("loss", -2.0),
            ("idiot", -2.0), ("stupid", -2.0), ("worthless", -2.0)]
 
