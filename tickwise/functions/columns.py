@@ -56,10 +56,29 @@ def normalise_symbol(c: str | Column) -> Column:
 def parse_iso_instant(c: str | Column) -> Column:
     """Parse an ISO-8601 instant (no zone means UTC); NULL when empty or invalid.
 
-    Impossible dates such as 31 February give NULL through ``try_cast``.
+    A text without a zone gets 'Z', so the session time zone never matters. Impossible dates
+    such as 31 February give NULL through ``try_cast``.
     """
     c = col_(c)
-    return F.when(c.rlike(ISO_INSTANT), c.try_cast("timestamp"))
+    zoned = F.when(c.rlike(r"(Z|[+-]\d{2}(:?\d{2})?)$"), c).otherwise(F.concat(c, F.lit("Z")))
+    return F.when(c.rlike(ISO_INSTANT), zoned.try_cast("timestamp"))
+
+
+def utc_wall_clock(instant: str | Column) -> Column:
+    """An instant as its naive UTC wall-clock time, whatever the session time zone."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(col_(instant)),
+                          F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+
+
+def wall_clock(instant: str | Column, zone: str) -> Column:
+    """An instant as naive wall-clock time in ``zone``, whatever the session time zone."""
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_wall_clock(instant))
+
+
+def truncate_instant_to_hour(instant: str | Column) -> Column:
+    """An instant truncated to the whole UTC hour, as an instant."""
+    hour = 3_600_000_000
+    return F.timestamp_micros(F.floor(F.unix_micros(col_(instant)) / hour) * hour)
 
 
 def literal_alternation(words: Iterable[str]) -> str:

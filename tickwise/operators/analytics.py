@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwise.functions.columns import NON_WORD_CHAR
+from tickwise.functions.columns import NON_WORD_CHAR, truncate_instant_to_hour, wall_clock
 from tickwise.operators.common import broadcast_if_small
 from tickwise.operators.features import EXTENDED_COLUMNS, price_features
 
@@ -13,9 +13,8 @@ EXCHANGE_ZONE = "America/New_York"
 
 
 def exchange_time(instant: str | Column) -> Column:
-    """A UTC instant as naive exchange wall-clock time."""
-    c = F.col(instant) if isinstance(instant, str) else instant
-    return F.from_utc_timestamp(c, EXCHANGE_ZONE).cast("timestamp_ntz")
+    """An instant as naive exchange wall-clock time (independent of the session zone)."""
+    return wall_clock(instant, EXCHANGE_ZONE)
 
 
 def symbol_daily_sentiment(scored: DataFrame) -> DataFrame:
@@ -192,7 +191,7 @@ def tagged_extended_features(prices: DataFrame, tags: DataFrame, scored_distinct
 
 def news_volume_hourly(articles: DataFrame) -> DataFrame:
     """Per outlet and UTC hour: rows, distinct articles (RAW) and distinct non-NULL URLs."""
-    a = articles.where(F.col("PUBLISHED_AT").isNotNull()).withColumn("HOUR", F.date_trunc("hour", "PUBLISHED_AT"))
+    a = articles.where(F.col("PUBLISHED_AT").isNotNull()).withColumn("HOUR", truncate_instant_to_hour("PUBLISHED_AT"))
     return a.groupBy("SOURCE", "HOUR").agg(
         F.count(F.lit(1)).alias("ROWS"), F.countDistinct("RAW").alias("ARTICLES"),
         F.countDistinct("URL").alias("URLS"))

@@ -60,7 +60,7 @@ def train_sentiment_model(labelled: DataFrame, lexicon: DataFrame, cutoff: str =
     usable = labelled.where((F.length("CONTENT") > 0) & F.col("SENTIMENT_SCORE").isNotNull())
     usable = text_features(usable.select("TITLE", "CONTENT", "PUBLISHED_AT", "SENTIMENT_SCORE"), lexicon)
     usable = usable.withColumn("label", F.col("SENTIMENT_SCORE"))
-    cut = F.to_timestamp(F.lit(cutoff + " 00:00:00"))
+    cut = F.lit(cutoff + "T00:00:00Z").cast("timestamp")
     train = usable.where(F.col("PUBLISHED_AT") < cut)
     held = usable.where(F.col("PUBLISHED_AT") >= cut)
     model = sentiment_regression().fit(train)
