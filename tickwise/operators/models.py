@@ -10,7 +10,6 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -67,7 +66,7 @@ def train_sentiment_model(labelled: DataFrame, lexicon: DataFrame, cutoff: str =
     if model_path:
         model.write().overwrite().save(model_path)
     mean = train.agg(F.avg("label")).first()[0] or 0.0
-    scored = model.transform(held).withColumn("_p", F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("_pred"))))
+    scored = held.withColumn("_p", F.greatest(F.lit(-1.0), F.least(F.lit(1.0), linear_prediction(model))))
     r = scored.agg(F.avg(F.abs(F.col("_p") - F.col("label"))).alias("m"),
                    F.avg(F.abs(F.lit(mean) - F.col("label"))).alias("b"), F.count(F.lit(1)).alias("n")).first()
     report = HeldOutReport(r["m"], r["b"], r["n"])
@@ -75,10 +74,20 @@ def train_sentiment_model(labelled: DataFrame, lexicon: DataFrame, cutoff: str =
     return model, report
 
 
+def linear_prediction(model: PipelineModel):
+    """The fitted regression as a column expression over the feature columns (the model is a
+    handful of numbers, so prediction stays JVM-side and carries no model object)."""
+    lr_model = model.stages[-1]
+    pred = F.lit(float(lr_model.intercept))
+    for name, c in zip(FEATURES, lr_model.coefficients.toArray()):
+        pred = pred + F.lit(float(c)) * F.col(name)
+    return pred
+
+
 def predict_sentiment(model: PipelineModel, articles: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Every article row plus PREDICTED_SCORE in [-1, 1]; 0.0 for NULL or empty CONTENT."""
-    pred = model.transform(text_features(articles, lexicon))
-    p = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("_pred")))
+    pred = text_features(articles, lexicon)
+    p = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), linear_prediction(model)))
     return pred.select(*articles.columns, F.when(F.length("CONTENT") > 0, p).otherwise(F.lit(0.0)).alias("PREDICTED_SCORE"))
 
 
@@ -100,17 +109,25 @@ def next_day_direction(daily: DataFrame, train_fraction: float = 0.7) -> DataFra
     data = direction_dataset(daily)
     days = data.select("DAY").distinct()
     cut = days.agg(F.expr(f"percentile_approx(unix_date(DAY), {train_fraction})").alias("_c")).first()["_c"]
-    feats = VectorAssembler(inputCols=["RETURN", "INTRADAY_RETURN", "PREV_RETURN", "SENT", "NEWS"], outputCol="_f")
+    inputs = ["RETURN", "INTRADAY_RETURN", "PREV_RETURN", "SENT", "NEWS"]
+    feats = VectorAssembler(inputCols=inputs, outputCol="_f")
     scaler = StandardScaler(inputCol="_f", outputCol="_features", withMean=True, withStd=True)
-    lr = LogisticRegression(featuresCol="_features", labelCol="label", probabilityCol="_prob", regParam=0.01)
+    lr = LogisticRegression(featuresCol="_features", labelCol="label", regParam=0.01)
     train = data.where(F.col("NEXT_RETURN").isNotNull() & (F.unix_date("DAY") <= F.lit(cut)))
     model = Pipeline(stages=[feats, scaler, lr]).fit(train)
-    out = model.transform(data)
-    p_up = F.col("_prob")
-    return out.select(
+    # the fitted model is a handful of numbers; applying it as a column expression keeps the
+    # prediction JVM-side and free of the model object
+    scaler_model, lr_model = model.stages[1], model.stages[2]
+    mean, std = scaler_model.mean.toArray(), scaler_model.std.toArray()
+    coef = lr_model.coefficients.toArray()
+    margin = F.lit(float(lr_model.intercept))
+    for name, m, sd, c in zip(inputs, mean, std, coef):
+        if sd > 0:
+            margin = margin + F.lit(float(c)) * (F.col(name) - F.lit(float(m))) / F.lit(float(sd))
+    p_up = 1.0 / (1.0 + F.exp(-margin))
+    return data.select(
         "SYMBOL", "DAY", "RETURN", "AVG_SENTIMENT", "NEXT_RETURN",
-        vector_to_array(p_up)[1].alias("P_UP"),
-        (vector_to_array(p_up)[1] > 0.5).alias("PREDICTED_UP"),
+        p_up.alias("P_UP"), (p_up > 0.5).alias("PREDICTED_UP"),
         F.when(F.col("NEXT_RETURN").isNotNull(), F.col("NEXT_RETURN") > 0).alias("ACTUAL_UP"),
         F.when(F.unix_date("DAY") <= F.lit(cut), "train").otherwise("test").alias("SPLIT"))
 
@@ -140,4 +157,15 @@ def symbol_clusters(profiles: DataFrame, k: int = 4, seed: int = 17) -> DataFram
                             StandardScaler(inputCol="_v", outputCol="_features", withMean=True, withStd=True),
                             KMeans(featuresCol="_features", predictionCol="CLUSTER", k=k_eff, seed=seed, maxIter=50)])
     model = pipe.fit(profiles)
-    return model.transform(profiles).select("SYMBOL", *cols, F.col("CLUSTER").cast("int"))
+    scaler_model, km = model.stages[1], model.stages[2]
+    mean, std = scaler_model.mean.toArray(), scaler_model.std.toArray()
+    scaled = [((F.col(c) - float(m)) / float(sd)) if sd > 0 else F.lit(0.0) for c, m, sd in zip(cols, mean, std)]
+    # nearest centre, ties to the lower index, as a column expression over the profile
+    dists = [sum(((x - F.lit(float(v))) ** 2 for x, v in zip(scaled, centre)), F.lit(0.0))
+             for centre in km.clusterCenters()]
+    best = F.lit(0)
+    best_d = dists[0]
+    for i, d in enumerate(dists[1:], start=1):
+        best = F.when(d < best_d, F.lit(i)).otherwise(best)
+        best_d = F.least(best_d, d)
+    return profiles.select("SYMBOL", *cols, best.cast("int").alias("CLUSTER"))
