@@ -57,3 +57,22 @@ def test_scoring_follows_appends(spark, sf001, tmp_folder):
     got = incremental.appended_rows(spark, table, schemas.NEWS_ARTICLES_SENTIMENT, [incremental.SCORE_LINEAGE])
     from tickwise.plans import jobs
     assert multiset(got) == multiset(jobs.scored_table_rows(arts, lex))
+
+
+def test_daily_run_rerun_appends_nothing_twice(spark, sf0001, tmp_folder):
+    stock, arts = os.path.join(tmp_folder, "stock"), os.path.join(tmp_folder, "arts")
+    load(spark, sf0001, "stock_prices").write.parquet(stock)
+    load(spark, sf0001, "news_articles").write.parquet(arts)
+    sent, out = os.path.join(tmp_folder, "sent"), os.path.join(tmp_folder, "features")
+    args = (load(spark, sf0001, "price_responses"), load(spark, sf0001, "watchlist"), load(spark, sf0001, "news_pages"),
+            load(spark, sf0001, "sentiment_lexicon"), stock, arts, sent, out)
+    first = multiset(incremental.daily_signal_run(spark, *args))
+    n_stock = spark.read.parquet(stock).count()
+    n_arts = spark.read.parquet(arts).count()
+    second = multiset(incremental.daily_signal_run(spark, *args))  # a rerun of the same landings
+    assert spark.read.parquet(stock).count() == n_stock and spark.read.parquet(arts).count() == n_arts
+    assert first == second
+    from tickwise.operators import features
+    from tickwise.sources.tables import read_table
+    exp = features.extended_features(read_table(spark, stock, schemas.STOCK_PRICES), spark.read.parquet(sent))
+    assert [r[0] for r in first] == [r[0] for r in multiset(exp)]

@@ -203,3 +203,21 @@ def sentiment_by_source(scored_articles: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("ARTICLES"), F.countDistinct("RAW").alias("DISTINCT_ARTICLES"),
         F.avg("SENTIMENT_SCORE").alias("AVG_SENTIMENT"), F.min("SENTIMENT_SCORE").alias("MIN_SENTIMENT"),
         F.max("SENTIMENT_SCORE").alias("MAX_SENTIMENT"))
+
+
+def news_reaction_by_tone(reactions: DataFrame, threshold: float = 0.05) -> DataFrame:
+    """Per symbol and news tone, how prices moved after the news: events with a reaction, the
+    mean reaction and the share of events whose reaction has the sign of the tone.
+
+    Tone is 'positive' above ``threshold``, 'negative' below its negative and 'neutral'
+    otherwise (the usual cut-offs for compound scores); rows without a score or a reaction
+    are left out.
+    """
+    s = F.col("SENTIMENT_SCORE")
+    tone = F.when(s > threshold, "positive").when(s < -threshold, "negative").otherwise("neutral")
+    r = reactions.where(s.isNotNull() & F.col("REACTION").isNotNull()).withColumn("TONE", tone)
+    agree = F.when(F.col("TONE") == "neutral", F.lit(None).cast("double")).otherwise(
+        (F.signum("REACTION") == F.signum(s)).cast("double"))
+    return r.groupBy("SYMBOL", "TONE").agg(
+        F.count(F.lit(1)).alias("EVENTS"), F.avg("REACTION").alias("MEAN_REACTION"),
+        F.avg(agree).alias("SAME_SIGN_SHARE"))

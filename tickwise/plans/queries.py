@@ -494,3 +494,8 @@ def symbol_clusters(spark, folder):
     clean = _clean(spark, folder).select("SYMBOL", (F.col("CLOSE") / F.col("OPEN") - 1).alias("RET"))
     prof = models.symbol_profiles(clean, _daily_returns(spark, folder), sentiment_features(spark, folder))
     return models.symbol_clusters(prof)
+
+
+def news_reaction_by_tone(spark, folder):
+    """Per symbol and news tone: how far prices moved in the 30 minutes after the news."""
+    return analytics.news_reaction_by_tone(news_price_reaction(spark, folder))
