@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwise.functions.columns import NON_WORD_CHAR, truncate_instant_to_hour, wall_clock
+from tickwise.functions.columns import NON_WORD_CHAR, bar_return, truncate_instant_to_hour, wall_clock
 from tickwise.operators.common import broadcast_if_small
 from tickwise.operators.features import EXTENDED_COLUMNS, price_features
 
@@ -221,3 +221,36 @@ def news_reaction_by_tone(reactions: DataFrame, threshold: float = 0.05) -> Data
     return r.groupBy("SYMBOL", "TONE").agg(
         F.count(F.lit(1)).alias("EVENTS"), F.avg("REACTION").alias("MEAN_REACTION"),
         F.avg(agree).alias("SAME_SIGN_SHARE"))
+
+
+def daily_signal_history(prices: DataFrame, scored: DataFrame) -> DataFrame:
+    """The extended per-symbol features as of each trading day, for back-testing.
+
+    For every (SYMBOL, DAY) with stored bars, the measures cover the symbol's bars up to and
+    including DAY and its news published up to DAY (exchange calendar date). Each side is
+    first reduced to one row per symbol and day (partial sums, counts, extremes and the day's
+    last close), then running windows over days per symbol accumulate them, so the windows
+    see at most one row per calendar day.
+    """
+    r = bar_return("OPEN", "CLOSE")
+    days = prices.withColumn("DAY", F.to_date("TS")).groupBy("SYMBOL", "DAY").agg(
+        F.sum(r).alias("_s"), F.count(r).alias("_n"), F.max(r).alias("_mx"), F.min(r).alias("_mn"),
+        F.max_by("CLOSE", "TS").alias("_last"))
+    news = (scored.where(F.col("SYMBOL").isNotNull())
+            .withColumn("DAY", F.to_date(exchange_time("PUBLISHED_AT")))
+            .where(F.col("DAY").isNotNull())
+            .groupBy("SYMBOL", "DAY").agg(F.sum("SENTIMENT_SCORE").alias("_ss"), F.count("SENTIMENT_SCORE").alias("_sn"),
+                                          F.count(F.lit(1)).alias("_rows")))
+    both = days.join(news, ["SYMBOL", "DAY"], "full")
+    w = Window.partitionBy("SYMBOL").orderBy("DAY").rowsBetween(Window.unboundedPreceding, 0)
+    run = both.select(
+        "SYMBOL", "DAY", F.col("_last").isNotNull().alias("_priced"),
+        (F.sum("_s").over(w) / F.sum("_n").over(w)).alias("_avg"),
+        F.max("_mx").over(w).alias("MAX_DAILY_RETURN"), F.min("_mn").over(w).alias("MIN_DAILY_RETURN"),
+        F.col("_last"), F.sum("_ss").over(w).alias("_ss"), F.sum("_sn").over(w).alias("_sn"),
+        F.sum("_rows").over(w).alias("_rows"))
+    sentiment = F.when(F.col("_rows") > 0, F.coalesce(F.col("_ss") / F.col("_sn"), F.lit(0.0)))
+    return (run.where("_priced").select(
+        "SYMBOL", "DAY", F.coalesce("_avg", F.lit(0.0)).alias("AVG_DAILY_RETURN"), "MAX_DAILY_RETURN",
+        "MIN_DAILY_RETURN", F.when(~F.isnan("_last"), F.col("_last")).alias("LAST_CLOSE_PRICE"),
+        sentiment.alias("AVG_SENTIMENT")))

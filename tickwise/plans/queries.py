@@ -499,3 +499,8 @@ def symbol_clusters(spark, folder):
 def news_reaction_by_tone(spark, folder):
     """Per symbol and news tone: how far prices moved in the 30 minutes after the news."""
     return analytics.news_reaction_by_tone(news_price_reaction(spark, folder))
+
+
+def daily_signal_history(spark, folder):
+    """The extended features as of each trading day, from the stored bars and scores."""
+    return analytics.daily_signal_history(_t(spark, folder, "stock_prices"), _t(spark, folder, "news_articles_sentiment"))
