@@ -316,7 +316,7 @@ def article_sentiment(spark, folder):
     return _scored_articles(spark, folder)
 
 
-def lexicon_word_scorer(spark: SparkSession, folder: str):
+def _mean_valence_scorer(spark: SparkSession, folder: str):
     """A plain-Python text scorer for the registered-function path: the mean valence of the
     lexicon words in the text (0.0 without any). It stands for any caller-supplied scorer;
     the lexicon is small and fixed in size, so it is read once into the closure."""
@@ -331,7 +331,7 @@ def lexicon_word_scorer(spark: SparkSession, folder: str):
 
 def article_sentiment_udf(spark, folder):
     return sentiment.score_with_function(_t(spark, folder, "news_articles"), spark, "lexicon_mean_valence",
-                                         lexicon_word_scorer(spark, folder))
+                                         _mean_valence_scorer(spark, folder))
 
 
 def scored_articles_default_symbol(spark, folder):
