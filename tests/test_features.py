@@ -84,3 +84,22 @@ def test_empty_input_writes_nothing(spark, tmp_folder):
     table = os.path.join(tmp_folder, "scored")
     assert jobs.score_news_to_table(empty, lex, table).rows == 0
     assert not os.path.exists(table)
+
+
+def test_landing_readers_and_base_tables(spark, tmp_folder):
+    from tickwise.sources import landing
+    from tickwise.sources.tables import create_base_tables, read_table
+
+    # made-up landed envelopes written as JSON lines, one of them malformed
+    lines = ['{"response_id": 1, "symbol": "AAA", "status": 200, "body": "{}"}', 'not json',
+             '{"response_id": 2, "symbol": "BBB", "status": null, "body": null}']
+    path = os.path.join(tmp_folder, "landing.jsonl")
+    with open(path, "w") as f:
+        f.write("\n".join(lines) + "\n")
+    df = landing.read_price_responses(spark, path, fmt="json")
+    assert df.schema == schemas.PRICE_RESPONSES
+    assert sorted(r["response_id"] for r in df.collect() if r["response_id"] is not None) == [1, 2]
+    wh = os.path.join(tmp_folder, "warehouse")
+    assert create_base_tables(spark, wh) == ["stock_prices", "news_articles", "news_articles_sentiment"]
+    assert create_base_tables(spark, wh) == []
+    assert read_table(spark, os.path.join(wh, "stock_prices.parquet"), schemas.STOCK_PRICES).count() == 0

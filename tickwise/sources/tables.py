@@ -32,6 +32,28 @@ def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, table_path(folder, name), schemas.TABLES.get(name))
 
 
+def create_table_if_missing(spark: SparkSession, path: str, schema: T.StructType) -> bool:
+    """Create an empty table with ``schema`` at ``path`` unless one exists; True if created."""
+    try:
+        spark.read.parquet(path).limit(0).collect()
+        return False
+    except Exception as e:  # a missing path is the only expected failure
+        if "PATH_NOT_FOUND" not in str(e) and "Path does not exist" not in str(e):
+            raise
+    spark.createDataFrame([], schema).write.mode("append").parquet(path)
+    return True
+
+
+def create_base_tables(spark: SparkSession, folder: str) -> list[str]:
+    """Create the stored tables (prices, articles, scored articles) that are missing in a
+    warehouse folder of ``<name>.parquet`` tables; returns the names created."""
+    created = []
+    for name in ("stock_prices", "news_articles", "news_articles_sentiment"):
+        if create_table_if_missing(spark, table_path(folder, name), schemas.TABLES[name]):
+            created.append(name)
+    return created
+
+
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select the schema's columns by name and cast them to its types; other columns drop."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
