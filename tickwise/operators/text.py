@@ -38,7 +38,7 @@ def frequent_terms(articles: DataFrame, support: float = 0.001) -> DataFrame:
     per-partition term counts. The counts are exact, so every error bound on the estimate
     holds; only the token total (one number) reaches the driver to set the threshold.
     """
-    counts = article_tokens(articles).groupBy("TERM").agg(F.count(F.lit(1)).alias("ESTIMATE")).cache()
+    counts = article_tokens(articles).groupBy("TERM").agg(F.count(F.lit(1)).alias("ESTIMATE"))
     total = counts.agg(F.sum("ESTIMATE")).first()[0] or 0
     return counts.where(F.col("ESTIMATE") > F.lit(support * total)).select("TERM", "ESTIMATE")
 

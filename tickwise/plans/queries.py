@@ -320,7 +320,12 @@ def _mean_valence_scorer(spark: SparkSession, folder: str):
     """A plain-Python text scorer for the registered-function path: the mean valence of the
     lexicon words in the text (0.0 without any). It stands for any caller-supplied scorer;
     the lexicon is small and fixed in size, so it is read once into the closure."""
-    lex = {r["term"]: float(r["valence"]) for r in _t(spark, folder, "sentiment_lexicon").collect()}
+    from tickwise.operators.common import BROADCAST_MAX_ROWS
+
+    rows = _t(spark, folder, "sentiment_lexicon").limit(BROADCAST_MAX_ROWS + 1).collect()
+    if len(rows) > BROADCAST_MAX_ROWS:
+        raise ValueError("lexicon too large to ship inside a scorer")
+    lex = {r["term"]: float(r["valence"]) for r in rows}
 
     def score(txt: str) -> float:
         vals = [lex[w] for w in txt.lower().split() if w in lex]
