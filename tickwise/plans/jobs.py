@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tickwise import schemas
 from tickwise.operators import features, news, prices, sentiment
 from tickwise.sources import csv as csv_io
-from tickwise.sources.tables import Staged, append, conform, overwrite, read_table
+from tickwise.sources.tables import Staged, append, conform, overwrite
 
 log = logging.getLogger("tickwise")
 
@@ -115,8 +115,3 @@ def read_features_csv(spark: SparkSession, folder: str, extended: bool = True) -
     cols = features.EXTENDED_COLUMNS if extended else features.BASIC_COLUMNS
     ddl = ", ".join(f"{c} {'string' if c == 'SYMBOL' else 'double'}" for c in cols)
     return spark.read.schema(ddl).options(header="true", escape='"').csv(folder)
-
-
-def read_stored(spark: SparkSession, table: str, name: str) -> DataFrame:
-    """Read a stored table folder in its declared shape."""
-    return conform(read_table(spark, table, None), schemas.TABLES[name])

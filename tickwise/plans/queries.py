@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 from tickwise import schemas
 from tickwise.operators import analytics, bars, correlation, features, indicators, news, prices, profile, sentiment, text
 from tickwise.plans import incremental, jobs
-from tickwise.sources.tables import table_path
 from tickwise.session import scratch_path
-from tickwise.sources.tables import conform, load, overwrite, read_table
+from tickwise.sources.tables import load, overwrite, read_table, table_path
 
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -52,12 +51,3 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, *parts: str) -> str:
     """A new, unique path under the shared folder for one run's outputs."""
     return "/".join([shared_dir(spark), *parts, uuid.uuid4().hex])
-
-
-def ensure_local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that local paths can be handed to Python file APIs."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)

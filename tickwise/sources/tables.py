@@ -85,11 +85,6 @@ def overwrite(df: DataFrame, path: str) -> int:
     return int(obs.get["rows"])
 
 
-def has_rows(df: DataFrame) -> bool:
-    """Empty-input guard: true when ``df`` has at least one row (reads at most one row)."""
-    return not df.isEmpty()
-
-
 class Staged:
     """A batch kept (memory, then local disk) while a job counts it and writes it, so the
     empty-input guard and the write share one computation; ``rows`` is its row count.
