@@ -82,7 +82,10 @@ def series_entries(responses: DataFrame) -> DataFrame:
     'null_field' or 'bad_number'. A 'nan' price keeps the bar with NULL in that column.
     """
     parsed = with_series(distinct_landings(responses))
-    usable = parsed.where(_ok_status() & F.col("_is_object") & F.col("_series").isNotNull())
+    # only the status is filtered here: a body that is not an object, or has no series
+    # object, has a NULL entry map and explodes to no rows, so the JSON is parsed once,
+    # after the de-duplicating shuffle, instead of also in a filter pushed below it
+    usable = parsed.where(_ok_status())
     entries = usable.select(
         "response_id", "symbol", "fetched_at",
         F.explode("_series").alias("ENTRY_KEY", "_value"))
