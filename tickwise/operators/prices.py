@@ -86,9 +86,11 @@ def series_entries(responses: DataFrame) -> DataFrame:
     # object, has a NULL entry map and explodes to no rows, so the JSON is parsed once,
     # after the de-duplicating shuffle, instead of also in a filter pushed below it
     usable = parsed.where(_ok_status())
+    # explode_outer: a plain explode makes the optimiser infer a size(...) > 0 filter on the
+    # parsed map and push that JSON parse below the shuffle
     entries = usable.select(
         "response_id", "symbol", "fetched_at",
-        F.explode("_series").alias("ENTRY_KEY", "_value"))
+        F.explode_outer("_series").alias("ENTRY_KEY", "_value")).where(F.col("ENTRY_KEY").isNotNull())
     bar = F.from_json(F.col("_value"), "map<string,string>")
     entries = entries.withColumn("_bar", bar)
 

@@ -111,8 +111,10 @@ def near_duplicate_articles(articles: DataFrame, threshold: float = 0.8, bands:
     raw = articles.select("RAW", "CONTENT").distinct().withColumn("_id", F.sha2("RAW", 256))
     docs = raw.select("_id", split_tokens(F.lower(F.col("CONTENT"))).alias("_toks"))
     docs = docs.select("_id", shingles("_toks").alias("_sh"))
-    docs = docs.where(F.col("_sh").isNotNull()).select("_id", "_sh")
-    hashed = docs.select("_id", F.explode("_sh").alias("_s")).select("_id", F.xxhash64("_s", F.lit(seed)).alias("_h"))
+    # explode_outer plus a NULL test on the element: filtering on the array itself would be
+    # pushed below the de-duplication and tokenize every text twice
+    hashed = (docs.select("_id", F.explode_outer("_sh").alias("_s")).where(F.col("_s").isNotNull())
+              .select("_id", F.xxhash64("_s", F.lit(seed)).alias("_h")))
     sig = hashed.groupBy("_id").agg(*[F.min(F.xxhash64("_h", F.lit(i))).alias(f"_m{i}") for i in range(k)])
     band_keys = F.array(*[
         F.struct(F.lit(b).alias("band"),
