@@ -103,6 +103,17 @@ def strip_token(t: Column) -> Column:
     return F.when(stripped == "", t).otherwise(stripped)
 
 
+def may_hide_json(body: Column) -> Column:
+    """Whether a JSON text may hold a string whose own text is an object. Between a quote and
+    a brace (plain or escaped) JSON allows nothing else, so other texts need no closer look."""
+    return body.rlike(r'"\s*(\{|\\u007[bB])')
+
+
+def is_json_string(value: Column) -> Column:
+    """Whether a variant holds a JSON string; false for NULL."""
+    return F.coalesce(F.schema_of_variant(value) == "STRING", F.lit(False))
+
+
 def content_key(c: str | Column) -> Column:
     """A fixed-width key for a text, used to score each distinct text once."""
     return F.sha2(col_(c), 256)

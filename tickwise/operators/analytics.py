@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwise.functions.columns import NON_WORD_CHAR, bar_return, truncate_instant_to_hour, wall_clock
-from tickwise.operators.common import broadcast_if_small
+from tickwise.functions.columns import NON_WORD_CHAR, WORD_CHAR, bar_return, content_key, truncate_instant_to_hour, wall_clock
 from tickwise.operators.features import EXTENDED_COLUMNS, price_features
 
 EXCHANGE_ZONE = "America/New_York"
@@ -159,24 +158,23 @@ def article_symbol_tags(articles: DataFrame, active: DataFrame) -> DataFrame:
     """(RAW, SYMBOL) pairs where an active watchlist symbol occurs, exact case and bounded by
     non-letter, non-digit characters, in TITLE, DESCRIPTION or CONTENT.
 
-    The texts are split at every non-letter, non-digit character, so a bounded occurrence is
-    exactly a piece equal to the symbol; pieces meet the size-checked symbol list in a
-    broadcast hash join. Symbols holding other characters cannot be found this way and are
-    not candidates.
+    Texts and symbols are split at every character that is neither letter nor digit. An
+    article is a candidate for a symbol if it holds the symbol's first piece; bounded
+    occurrences of the whole symbol, such as BRK.B, are then counted in its texts. Pieces
+    carry only a digest of RAW, which the texts rejoin once.
     """
-    symbols = (active.where("ACTIVE").select("SYMBOL")
-               .where(F.col("SYMBOL").rlike(r"^[\p{L}\p{Nd}]+$")).distinct())
-    symbols = broadcast_if_small(symbols)
-    distinct = (articles.select("RAW", "URL", "TITLE", "DESCRIPTION", "CONTENT").distinct()
-                .select("RAW", F.struct("URL", "TITLE", "DESCRIPTION", "CONTENT").alias("_a")))
-    pieces = F.concat(
-        F.coalesce(F.split(F.col("_a.TITLE"), NON_WORD_CHAR + "+"), F.array().cast("array<string>")),
-        F.coalesce(F.split(F.col("_a.DESCRIPTION"), NON_WORD_CHAR + "+"), F.array().cast("array<string>")),
-        F.coalesce(F.split(F.col("_a.CONTENT"), NON_WORD_CHAR + "+"), F.array().cast("array<string>")))
-    exploded = distinct.select("RAW", F.explode(pieces).alias("SYMBOL"))
-    hits = exploded.join(symbols, "SYMBOL").groupBy("RAW", "SYMBOL").agg(F.count(F.lit(1)).alias("MENTIONS"))
-    return (hits.join(distinct, "RAW")
-            .select("RAW", "SYMBOL", F.col("_a.URL").alias("URL"), F.col("_a.TITLE").alias("TITLE"), "MENTIONS"))
+    symbols = active.where("ACTIVE").select("SYMBOL").distinct().withColumn("_piece", F.regexp_extract("SYMBOL", WORD_CHAR + "+", 0))
+    texts = ("TITLE", "DESCRIPTION", "CONTENT")
+    distinct = articles.select("RAW", "URL", *texts).distinct().withColumn("_id", content_key("RAW"))
+    # symbols without any letter or digit have an empty first piece, which every article gets
+    pieces = F.array_distinct(F.concat(F.array(F.lit("")), *[
+        F.coalesce(F.split(c, NON_WORD_CHAR + "+"), F.array().cast("array<string>")) for c in texts]))
+    candidates = distinct.select("_id", F.explode(pieces).alias("_piece")).join(symbols, "_piece").select("_id", "SYMBOL")
+    literal = F.concat(F.lit(r"\Q"), F.replace("SYMBOL", F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
+    whole = F.concat(F.lit(f"(?<!{WORD_CHAR})"), literal, F.lit(f"(?!{WORD_CHAR})"))
+    mentions = sum((F.coalesce(F.regexp_count(c, whole), F.lit(0)) for c in texts), F.lit(0)).cast("bigint")
+    return (candidates.join(distinct, "_id").select("RAW", "SYMBOL", "URL", "TITLE", mentions.alias("MENTIONS"))
+            .where("MENTIONS > 0"))
 
 
 def tagged_extended_features(prices: DataFrame, tags: DataFrame, scored_distinct: DataFrame) -> DataFrame:
@@ -235,7 +233,7 @@ def daily_signal_history(prices: DataFrame, scored: DataFrame) -> DataFrame:
     r = bar_return("OPEN", "CLOSE")
     days = prices.withColumn("DAY", F.to_date("TS")).groupBy("SYMBOL", "DAY").agg(
         F.sum(r).alias("_s"), F.count(r).alias("_n"), F.max(r).alias("_mx"), F.min(r).alias("_mn"),
-        F.max_by("CLOSE", "TS").alias("_last"))
+        F.max_by("CLOSE", "TS").alias("_last"), F.count(F.lit(1)).alias("_bars"))
     news = (scored.where(F.col("SYMBOL").isNotNull())
             .withColumn("DAY", F.to_date(exchange_time("PUBLISHED_AT")))
             .where(F.col("DAY").isNotNull())
@@ -244,7 +242,7 @@ def daily_signal_history(prices: DataFrame, scored: DataFrame) -> DataFrame:
     both = days.join(news, ["SYMBOL", "DAY"], "full")
     w = Window.partitionBy("SYMBOL").orderBy("DAY").rowsBetween(Window.unboundedPreceding, 0)
     run = both.select(
-        "SYMBOL", "DAY", F.col("_last").isNotNull().alias("_priced"),
+        "SYMBOL", "DAY", F.col("_bars").isNotNull().alias("_priced"),
         (F.sum("_s").over(w) / F.sum("_n").over(w)).alias("_avg"),
         F.max("_mx").over(w).alias("MAX_DAILY_RETURN"), F.min("_mn").over(w).alias("MIN_DAILY_RETURN"),
         F.col("_last"), F.sum("_ss").over(w).alias("_ss"), F.sum("_sn").over(w).alias("_sn"),

@@ -1,24 +1,8 @@
-"""Helpers shared by operators: size-checked broadcast and lineage cuts."""
+"""Helpers shared by operators: lineage cuts."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Largest side, in rows, that a join may broadcast after an explicit count. Lexicons and
-# watchlists are hand-kept lists far below this; a larger side takes a shuffle join instead.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when a count proves it has at most ``max_rows`` rows.
-
-    Beyond the bound the frame is returned unmarked, so the planner picks a shuffle join.
-    The count reads only the small side.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and continue from the saved copy.

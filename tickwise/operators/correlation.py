@@ -77,26 +77,25 @@ def return_correlation_pairs(returns: DataFrame, min_days: int = 20, block_size:
     return rep.groupBy("_ba", "_bb").applyInPandas(lambda p: _pair_block(p, min_days), PAIR_SCHEMA)
 
 
-def connected_groups(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_groups(edges: DataFrame) -> DataFrame:
     """Connected components of an undirected graph given as (A, B) edges.
 
     Returns (SYMBOL, GROUP_ID, GROUP_SIZE) where GROUP_ID is the component's smallest vertex.
-    Min-label propagation: every round each vertex takes the smallest label among itself and
-    its neighbours, until no label changes. Lineage is cut every round in the shared
-    checkpoint folder so the plan stays flat.
+    Every round each vertex takes the smallest label among itself and its neighbours, then
+    the label of the vertex that its label names, so labels cross long chains in few rounds.
+    It ends when no label changes. Each round is stored in the shared checkpoint folder.
     """
     e = edges.select(F.col("A").alias("src"), F.col("B").alias("dst"))
-    e = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    e = cut_lineage(e)
+    e = cut_lineage(e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct())
     labels = cut_lineage(e.select(F.col("src").alias("v")).distinct().withColumn("label", F.col("v")))
-    for _ in range(max_rounds):
+    changed = True
+    while changed:
         offers = e.join(labels, e.src == labels.v).select(F.col("dst").alias("v"), "label")
-        new = labels.unionByName(offers).groupBy("v").agg(F.min("label").alias("label"))
-        new = cut_lineage(new)
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "v").where(F.col("label") != F.col("_old")).limit(1).count()
+        near = cut_lineage(labels.unionByName(offers).groupBy("v").agg(F.min("label").alias("label")))
+        of_label = near.select(F.col("v").alias("_v"), F.col("label").alias("_label"))
+        new = cut_lineage(near.join(of_label, F.col("label") == F.col("_v")).select("v", F.col("_label").alias("label")))
+        changed = not new.join(labels.withColumnRenamed("label", "_old"), "v").where(F.col("label") != F.col("_old")).isEmpty()
         labels = new
-        if changed == 0:
-            break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("GROUP_SIZE"))
     return labels.join(sizes, "label").select(F.col("v").alias("SYMBOL"), F.col("label").alias("GROUP_ID"), "GROUP_SIZE")
 

@@ -145,17 +145,15 @@ def symbol_profiles(clean_returns: DataFrame, daily: DataFrame, sentiment_by_sym
 def symbol_clusters(profiles: DataFrame, k: int = 4, seed: int = 17) -> DataFrame:
     """K-means (k-means|| initialisation, Lloyd iterations) over standardised profiles.
 
-    ``k`` is lowered to the number of distinct profiles when there are fewer; with a single
-    distinct profile every symbol is cluster 0.
+    Fewer distinct profiles than ``k`` give as many clusters as there are. An empty table
+    gives an empty result.
     """
     cols = [c for c in profiles.columns if c != "SYMBOL"]
-    distinct = profiles.select(*cols).distinct().count()
-    k_eff = min(k, distinct)
-    if k_eff < 2:
+    if profiles.isEmpty():
         return profiles.select("SYMBOL", *cols, F.lit(0).alias("CLUSTER"))
     pipe = Pipeline(stages=[VectorAssembler(inputCols=cols, outputCol="_v"),
                             StandardScaler(inputCol="_v", outputCol="_features", withMean=True, withStd=True),
-                            KMeans(featuresCol="_features", predictionCol="CLUSTER", k=k_eff, seed=seed, maxIter=50)])
+                            KMeans(featuresCol="_features", predictionCol="CLUSTER", k=k, seed=seed, maxIter=50)])
     model = pipe.fit(profiles)
     scaler_model, km = model.stages[1], model.stages[2]
     mean, std = scaler_model.mean.toArray(), scaler_model.std.toArray()

@@ -12,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.functions.columns import normalise_symbol
-from tickwise.operators.common import broadcast_if_small
+from tickwise.functions.columns import is_json_string, may_hide_json, normalise_symbol
 
 # Field names of one bar inside the series object, and the stored column each fills.
 BAR_FIELDS = [
@@ -44,15 +43,24 @@ def series_key(body: Column) -> Column:
 
 
 def with_series(responses: DataFrame) -> DataFrame:
-    """Add ``_is_object``, ``_series_key`` and ``_series`` (entry map, NULL if not an object)."""
+    """Add ``_is_object``, ``_series_key``, ``_series`` (entry map, NULL if not an object) and
+    ``_texts`` (keys of entries that are strings, where a string could pass as an object).
+
+    Decoding to text drops the quotes of strings, so a body with a string that may hold an
+    object is decoded once more with its types.
+    """
     body = F.col("body")
     keys = F.json_object_keys(body)
     top = F.from_json(body, "map<string,string>")
     skey = series_key(body)
+    series, hiding = F.element_at(top, skey), may_hide_json(body)
+    quoted = hiding & is_json_string(F.element_at(F.from_json(body, "map<string,variant>"), skey))
+    texts = F.map_keys(F.map_filter(F.from_json(series, "map<string,variant>"), lambda _, v: is_json_string(v)))
     return (responses
             .withColumn("_is_object", keys.isNotNull())
             .withColumn("_series_key", skey)
-            .withColumn("_series", F.from_json(F.element_at(top, skey), "map<string,string>"))
+            .withColumn("_series", F.when(~F.coalesce(quoted, F.lit(False)), F.from_json(series, "map<string,string>")))
+            .withColumn("_texts", F.coalesce(F.when(hiding, texts), F.array().cast("array<string>")))
             .withColumn("_top", top))
 
 
@@ -66,10 +74,10 @@ def price_series_key(responses: DataFrame) -> DataFrame:
     return parsed.where("_is_object").select("response_id", F.col("_series_key").alias("SERIES_KEY"))
 
 
-def _entry_json(value: Column) -> Column:
+def _entry_json(value: Column, is_text: Column) -> Column:
     """JSON text of an entry value. Objects and other JSON values keep their text; a bare
     string (which the map decoding unquotes) is quoted again."""
-    parses = F.try_parse_json(value).isNotNull()
+    parses = F.try_parse_json(value).isNotNull() & ~is_text
     quoted = F.regexp_extract(F.to_json(F.array(value)), r"^\[(.*)\]$", 1)
     return F.when(value.isNull(), F.lit("null")).when(parses, value).otherwise(quoted)
 
@@ -89,10 +97,10 @@ def series_entries(responses: DataFrame) -> DataFrame:
     # explode_outer: a plain explode makes the optimiser infer a size(...) > 0 filter on the
     # parsed map and push that JSON parse below the shuffle
     entries = usable.select(
-        "response_id", "symbol", "fetched_at",
+        "response_id", "symbol", "fetched_at", "_texts",
         F.explode_outer("_series").alias("ENTRY_KEY", "_value")).where(F.col("ENTRY_KEY").isNotNull())
-    bar = F.from_json(F.col("_value"), "map<string,string>")
-    entries = entries.withColumn("_bar", bar)
+    is_text = F.array_contains("_texts", F.col("ENTRY_KEY"))
+    entries = entries.withColumn("_bar", F.when(~is_text, F.from_json(F.col("_value"), "map<string,string>")))
 
     null_field = F.lit(False)
     bad_number = F.lit(False)
@@ -121,7 +129,7 @@ def series_entries(responses: DataFrame) -> DataFrame:
               .when(bad_number, "bad_number"))
     return entries.select(
         "response_id", "symbol", "fetched_at", "ENTRY_KEY",
-        _entry_json(F.col("_value")).alias("ENTRY_VALUE"),
+        _entry_json(F.col("_value"), is_text).alias("ENTRY_VALUE"),
         ts.alias("TS"), *values, reason.alias("REASON"))
 
 
@@ -149,8 +157,11 @@ def response_reasons(responses: DataFrame) -> DataFrame:
     n_entries = F.size(entries)
     ok_bars = F.aggregate(
         F.map_entries(entries), F.lit(0).cast("bigint"),
-        lambda acc, e: acc + F.when(_entry_is_good(e["key"], e["value"]), 1).otherwise(0))
-    message = F.coalesce(*[F.element_at(F.col("_top"), k) for k in MESSAGE_KEYS])
+        lambda acc, e: acc + F.when(_entry_is_good(e["key"], e["value"]) & ~F.array_contains("_texts", e["key"]), 1).otherwise(0))
+    # only a string is a message; bodies with bars have none of these keys and aren't decoded again
+    kinds = F.from_json(F.col("body"), "map<string,variant>")
+    message = F.coalesce(*[F.when(F.element_at("_top", k).isNotNull() & is_json_string(F.element_at(kinds, F.lit(k))), F.element_at("_top", k))
+                           for k in MESSAGE_KEYS])
     reason = (F.when(F.col("status").isNull(), "no_response")
               .when(F.col("status") >= 400, "http_error")
               .when(F.col("body").isNull() | ~F.col("_is_object"), "not_json")
@@ -211,7 +222,6 @@ def active_symbols(watchlist: DataFrame) -> DataFrame:
 def watchlist_responses(responses: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Distinct landed responses whose normalised symbol is active on the watchlist."""
     active = active_symbols(watchlist).where("ACTIVE").select(F.col("SYMBOL").alias("_sym"))
-    active = broadcast_if_small(active)
     keyed = distinct_landings(responses).withColumn("_sym", normalise_symbol("symbol"))
     return keyed.join(active, "_sym", "left_semi").drop("_sym")
 

@@ -32,7 +32,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickwise.functions.columns import content_key, split_tokens, strip_token
-from tickwise.operators.common import broadcast_if_small
 
 
 @dataclass(frozen=True)
@@ -126,7 +125,7 @@ def score_texts(texts: DataFrame, lexicon: DataFrame, rules: ScoringRules = DEFA
                 key: str = "_ck", text: str = "CONTENT") -> DataFrame:
     """Score distinct texts: ``texts`` has one row per ``key``; returns (key, _score)
     for the texts with at least one lexicon match (all others score 0.0)."""
-    lex = broadcast_if_small(lexicon.select(F.col("term").alias("_term"), F.col("valence").alias("_v")))
+    lex = lexicon.select(F.col("term").alias("_term"), F.col("valence").alias("_v"))
     tokens = explode_tokens(texts, key, text, rules)
     hits = tokens.join(lex, F.col("_tok.low") == F.col("_term"))
     summed = hits.groupBy(key).agg(F.sum(_context_valence(F.col("_v"), rules)).alias("_s"),
@@ -162,7 +161,7 @@ def lexicon_term_hits(articles: DataFrame, lexicon: DataFrame) -> DataFrame:
     texts = keyed.groupBy("_ck").agg(F.any_value("CONTENT").alias("_text"), F.count(F.lit(1)).alias("_rows"))
     toks = (texts.select("_ck", "_rows", F.explode(F.transform(split_tokens(F.col("_text")), strip_token)).alias("_t"))
             .select("_ck", "_rows", F.lower("_t").alias("term")))
-    lex = broadcast_if_small(lexicon.select("term"))
+    lex = lexicon.select("term")
     per_text = toks.join(lex, "term").groupBy("term", "_ck", "_rows").agg(F.count(F.lit(1)).alias("_n"))
     per_term = per_text.groupBy("term").agg(
         F.sum(F.col("_n") * F.col("_rows")).cast("bigint").alias("HITS"),

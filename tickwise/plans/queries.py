@@ -315,27 +315,20 @@ def article_sentiment(spark, folder):
     return _scored_articles(spark, folder)
 
 
-def _mean_valence_scorer(spark: SparkSession, folder: str):
-    """A plain-Python text scorer for the registered-function path: the mean valence of the
-    lexicon words in the text (0.0 without any). It stands for any caller-supplied scorer;
-    the lexicon is small and fixed in size, so it is read once into the closure."""
-    from tickwise.operators.common import BROADCAST_MAX_ROWS
+# Words of a plain scorer that stands for any that a caller may supply.
+RISING_WORDS = frozenset("beat beats gain gains growth high jump jumps profit profits rally record rise rises strong surge surges up upgrade".split())
+FALLING_WORDS = frozenset("cut cuts decline drop drops fall falls fear fears loss losses low miss misses plunge plunges slump warning weak".split())
 
-    rows = _t(spark, folder, "sentiment_lexicon").limit(BROADCAST_MAX_ROWS + 1).collect()
-    if len(rows) > BROADCAST_MAX_ROWS:
-        raise ValueError("lexicon too large to ship inside a scorer")
-    lex = {r["term"]: float(r["valence"]) for r in rows}
 
-    def score(txt: str) -> float:
-        vals = [lex[w] for w in txt.lower().split() if w in lex]
-        return float(sum(vals) / len(vals)) if vals else 0.0
-
-    return score
+def rising_share(txt: str) -> float:
+    """Rising minus falling words of a text, as a share of both; 0.0 without any."""
+    words = txt.lower().split()
+    up, down = sum(w in RISING_WORDS for w in words), sum(w in FALLING_WORDS for w in words)
+    return (up - down) / (up + down) if up + down else 0.0
 
 
 def article_sentiment_udf(spark, folder):
-    return sentiment.score_with_function(_t(spark, folder, "news_articles"), spark, "lexicon_mean_valence",
-                                         _mean_valence_scorer(spark, folder))
+    return sentiment.score_with_function(_t(spark, folder, "news_articles"), spark, "rising_share", rising_share)
 
 
 def scored_articles_default_symbol(spark, folder):

@@ -4,7 +4,7 @@ WITH active AS (
            bool_or(active) AS ACTIVE, count(*) AS ENTRIES,
            arg_min(company, (added_at, company)) FILTER (WHERE company IS NOT NULL) AS COMPANY
     FROM watchlist GROUP BY 1),
-cand AS (SELECT SYMBOL FROM active WHERE ACTIVE AND regexp_full_match(SYMBOL, '[\p{L}\p{Nd}]+')),
+cand AS (SELECT SYMBOL FROM active WHERE ACTIVE),  -- letters and digits only, so each mention is one piece of text
 a AS (SELECT DISTINCT RAW, URL, TITLE, DESCRIPTION, CONTENT FROM news_articles),
 p AS (SELECT RAW, unnest(list_concat(coalesce(string_split_regex(TITLE, '[^\p{L}\p{Nd}]+'), []),
                                      coalesce(string_split_regex(DESCRIPTION, '[^\p{L}\p{Nd}]+'), []),
