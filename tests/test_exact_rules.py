@@ -4,16 +4,24 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from tickwise import schemas
 from tickwise.operators import analytics, correlation, models, news, prices
+from tickwise.sources.tables import load, read_merged
 
 BAR = {"1. open": "1", "2. high": "2", "3. low": "1", "4. close": "2", "5. volume": "3"}
 SERIES = "Time Series (5min)"
 
 
+def multiset(df):
+    return Counter(map(str, df.collect()))
+
+
 def responses(spark, *bodies):
     at = dt.datetime(2026, 3, 2, 12)
     return spark.createDataFrame([(i, "AAA", at, 200, json.dumps(b)) for i, b in enumerate(bodies)],
@@ -71,3 +79,17 @@ def test_signal_history_keeps_days_without_a_last_close(spark):
     scored = spark.createDataFrame([], "SYMBOL string, PUBLISHED_AT timestamp, SENTIMENT_SCORE double")
     found = analytics.daily_signal_history(stored, scored).orderBy("DAY").select(F.dayofmonth("DAY"), "LAST_CLOSE_PRICE").collect()
     assert [tuple(r) for r in found] == [(2, 11.0), (3, None)]
+
+
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 0, 1), (1, 2, 1, 0, 0)])
+def test_stored_merges_agree_in_any_order(spark, sf0001, tmp_folder, order):
+    landed = load(spark, sf0001, "price_responses"), load(spark, sf0001, "news_pages")
+    bars, articles = os.path.join(tmp_folder, "bars"), os.path.join(tmp_folder, "articles")
+    assert read_merged(spark, bars, schemas.CURRENT_BARS).count() == 0
+    for i in order:
+        prices.merge_bars_into(landed[0].where(F.col("response_id") % 3 == i), bars)
+        news.merge_articles_into(landed[1].where(F.col("fetch_id") % 3 == i), articles)
+    stored = read_merged(spark, bars, schemas.CURRENT_BARS)
+    assert multiset(stored) == multiset(prices.merge_bars(None, prices.bars_with_version(landed[0])))
+    stored = news.merged_article_table(read_merged(spark, articles, schemas.CURRENT_ARTICLES))
+    assert multiset(stored) == multiset(news.merged_article_table(news.merge_articles(None, news.article_versions(landed[1]))))

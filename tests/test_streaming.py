@@ -12,7 +12,7 @@ from tests.compare import assert_same_rows
 from tickwise import schemas
 from tickwise.operators import bars, features, news, prices
 from tickwise.plans import incremental, jobs
-from tickwise.sources.tables import load
+from tickwise.sources.tables import load, read_merged
 from tickwise.streaming import jobs as st
 
 
@@ -87,9 +87,9 @@ def test_merge_stream_equals_batch_merge(spark, sf0001, tmp_folder):
     resp = load(spark, sf0001, "price_responses")
     landing = os.path.join(tmp_folder, "landing")
     land(resp.withColumn("_r", F.rand(3)), landing, "_r", 3)
-    log = os.path.join(tmp_folder, "log")
-    st.run_available(st.merge_price_bars(spark, landing, log, os.path.join(tmp_folder, "ck")))
-    got = st.current_bars(spark, log)
+    table = os.path.join(tmp_folder, "current")
+    st.run_available(st.merge_price_bars(spark, landing, table, os.path.join(tmp_folder, "ck")))
+    got = read_merged(spark, table, schemas.CURRENT_BARS)
     assert multiset(got) == multiset(prices.merge_bars(None, prices.bars_with_version(resp)))
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.functions.columns import is_json_string, may_hide_json, normalise_symbol
+from tickwise.sources.tables import merge_into
 
 # Field names of one bar inside the series object, and the stored column each fills.
 BAR_FIELDS = [
@@ -243,6 +244,11 @@ def merge_bars(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
     return both.groupBy("SYMBOL", "TS").agg(best.alias("_b")).select("SYMBOL", "TS", "_b.*")
 
 
+def merge_bars_into(responses: DataFrame, path: str) -> None:
+    """Upsert the bars of landed responses into the current-bars table at ``path``, by days."""
+    merge_into(bars_with_version(responses), path, F.unix_date(F.to_date("TS")), merge_bars)
+
+
 def bars_with_version(responses: DataFrame) -> DataFrame:
     """Flattened bars carrying the fetch time and id of their response, for merging."""
     return (series_entries(responses).where(F.col("REASON").isNull())

@@ -15,7 +15,7 @@ from tickwise import schemas
 from tickwise.operators import analytics, bars, correlation, features, indicators, news, prices, profile, sentiment, text
 from tickwise.plans import incremental, jobs
 from tickwise.session import scratch_path
-from tickwise.sources.tables import load, overwrite, read_table, table_path
+from tickwise.sources.tables import load, overwrite, read_merged, read_table, table_path
 
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -238,8 +238,9 @@ def ingest_prices(spark, folder):
 
 
 def merge_price_bars(spark, folder):
-    merged = prices.merge_bars(None, prices.bars_with_version(_t(spark, folder, "price_responses")))
-    return _write_and_read(spark, merged, "current_bars")
+    table = scratch_path(spark, "current_bars")
+    prices.merge_bars_into(_t(spark, folder, "price_responses"), table)
+    return read_merged(spark, table, schemas.CURRENT_BARS)
 
 
 # ---- news pages and articles -----------------------------------------------------------
@@ -269,8 +270,9 @@ def ingest_news(spark, folder):
 
 
 def merge_news_articles(spark, folder):
-    merged = news.merge_articles(None, news.article_versions(_t(spark, folder, "news_pages")))
-    return _write_and_read(spark, news.merged_article_table(merged), "current_articles")
+    table = scratch_path(spark, "current_articles")
+    news.merge_articles_into(_t(spark, folder, "news_pages"), table)
+    return news.merged_article_table(read_merged(spark, table, schemas.CURRENT_ARTICLES))
 
 
 def news_keyword_search(spark, folder):
@@ -463,9 +465,9 @@ def streaming_extended_features(spark, folder):
 
 def streaming_merge_price_bars(spark, folder):
     from tickwise.streaming import jobs as st
-    table, ck = _stream_dirs(spark, "bar_versions")
+    table, ck = _stream_dirs(spark, "current_bars")
     st.run_available(st.merge_price_bars(spark, table_path(folder, "price_responses"), table, ck))
-    return st.current_bars(spark, table)
+    return read_merged(spark, table, schemas.CURRENT_BARS)
 
 
 # ---- learned models ----------------------------------------------------------------------

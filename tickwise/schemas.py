@@ -95,3 +95,9 @@ TABLES = {
     "watchlist": WATCHLIST,
     "sentiment_lexicon": SENTIMENT_LEXICON,
 }
+
+# Tables that merges keep: current rows with the versions that decide which one is newest.
+CURRENT_BARS = T.StructType([*STOCK_PRICES.fields, T.StructField("FETCHED_AT", T.TimestampType()), T.StructField("RESPONSE_ID", T.LongType())])
+CURRENT_ARTICLES = T.StructType([
+    *NEWS_ARTICLES.fields, T.StructField("FETCHED_AT", T.TimestampType()), T.StructField("_fetch_id", T.LongType()),
+    T.StructField("_page", T.IntegerType()), T.StructField("_position", T.IntegerType())])

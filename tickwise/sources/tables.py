@@ -7,11 +7,15 @@ so no job depends on type inference.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickwise import schemas
+from tickwise.session import scratch_path
 
 
 def table_path(folder: str, name: str) -> str:
@@ -32,14 +36,21 @@ def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, table_path(folder, name), schemas.TABLES.get(name))
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a readable Parquet table lies at ``path``."""
+    try:
+        spark.read.parquet(path)
+        return True
+    except AnalysisException as e:
+        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return False
+
+
 def create_table_if_missing(spark: SparkSession, path: str, schema: T.StructType) -> bool:
     """Create an empty table with ``schema`` at ``path`` unless one exists; True if created."""
-    try:
-        spark.read.parquet(path).limit(0).collect()
+    if table_exists(spark, path):
         return False
-    except Exception as e:  # a missing path is the only expected failure
-        if "PATH_NOT_FOUND" not in str(e) and "Path does not exist" not in str(e):
-            raise
     spark.createDataFrame([], schema).write.mode("append").parquet(path)
     return True
 
@@ -85,6 +96,32 @@ def overwrite(df: DataFrame, path: str) -> int:
     return int(obs.get["rows"])
 
 
+def merge_into(incoming: DataFrame, path: str, part: Column, combine: Callable[[DataFrame | None, DataFrame], DataFrame]) -> None:
+    """Merge versioned rows into the table at ``path``, which the first rows create.
+
+    ``part`` deals rows into parts by their key, such as a day or a hash bucket; it must be a
+    whole number and few of them may exist. Only parts that ``incoming`` touches are read,
+    combined and replaced. ``combine`` must give the same table in any order of batches and
+    for repeated ones, so a rerun after a stop is harmless.
+    """
+    spark = incoming.sparkSession
+    staged = scratch_path(spark, "merge")
+    incoming.withColumn("_part", part.cast("int")).write.parquet(staged)
+    incoming = spark.read.parquet(staged)
+    touched = [r["_part"] for r in incoming.select("_part").distinct().collect()]
+    if not touched:
+        return
+    current = (spark.read.parquet(path).where(F.col("_part").isin(touched)).drop("_part")
+               if table_exists(spark, path) else None)
+    merged = combine(current, incoming.drop("_part")).withColumn("_part", part.cast("int"))
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_part").parquet(path)
+
+
+def read_merged(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The table that ``merge_into`` keeps at ``path``; empty before the first row arrives."""
+    return spark.read.parquet(path).drop("_part") if table_exists(spark, path) else spark.createDataFrame([], schema)
+
+
 class Staged:
     """A batch kept (memory, then local disk) while a job counts it and writes it, so the
     empty-input guard and the write share one computation; ``rows`` is its row count.

@@ -215,36 +215,15 @@ def extended_features(spark: SparkSession, prices_landing: str, sentiment_landin
     return _start(agg, checkpoint, batch, mode="complete", once=once)
 
 
-def merge_price_bars(spark: SparkSession, landing: str, log_table: str, checkpoint: str,
+def merge_price_bars(spark: SparkSession, landing: str, table: str, checkpoint: str,
                      once: bool = True) -> StreamingQuery:
     """Merge landed responses' bars into the current-bars table as they arrive.
 
-    Each batch appends its responses' versioned bars to a log (once per response id, so
-    replays change nothing); the current table is the newest version per (SYMBOL, TS) of
-    that log, see ``current_bars``. The merge is a commutative max by (fetched_at,
-    response_id), so late-landing older responses never win.
+    Each batch replaces the days that its bars touch. The newest (fetched_at, response_id)
+    wins, so replayed batches change nothing and late-landing older responses never win.
     """
     src = stream_source(spark, landing, schemas.PRICE_RESPONSES)
-    lineage = [T.StructField("_response_id", T.LongType())]
-    log_schema = T.StructType(schemas.STOCK_PRICES.fields + [T.StructField("FETCHED_AT", T.TimestampType()),
-                                                             T.StructField("RESPONSE_ID", T.LongType())])
-
-    def batch(df: DataFrame, _: int) -> None:
-        versions = prices.bars_with_version(df).withColumn("_response_id", F.col("RESPONSE_ID"))
-        existing = incremental.read_with_lineage(spark, log_table, log_schema, lineage)
-        if existing is not None:
-            done = existing.select("_response_id").distinct()
-            versions = versions.join(done, "_response_id", "left_anti")
-        if not versions.isEmpty():
-            append(versions.repartition("_response_id"), log_table, one_file_per_task=True)
-
-    return _start(src, checkpoint, batch, once=once)
-
-
-def current_bars(spark: SparkSession, log_table: str) -> DataFrame:
-    """The current-bars table: newest version per (SYMBOL, TS) in the merge log."""
-    log = spark.read.parquet(log_table)
-    return prices.merge_bars(None, log)
+    return _start(src, checkpoint, lambda df, _: prices.merge_bars_into(df, table), once=once)
 
 
 def read_appended(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
