@@ -145,11 +145,12 @@ def symbol_profiles(clean_returns: DataFrame, daily: DataFrame, sentiment_by_sym
 def symbol_clusters(profiles: DataFrame, k: int = 4, seed: int = 17) -> DataFrame:
     """K-means (k-means|| initialisation, Lloyd iterations) over standardised profiles.
 
-    Fewer distinct profiles than ``k`` give as many clusters as there are. An empty table
-    gives an empty result.
+    There cannot be more clusters than distinct profiles, and the fit fails if it is asked
+    for more, so ``k`` is at most their number. Equal profiles are all in cluster 0.
     """
     cols = [c for c in profiles.columns if c != "SYMBOL"]
-    if profiles.isEmpty():
+    k = profiles.select(*cols).distinct().limit(k).count()
+    if k < 2:
         return profiles.select("SYMBOL", *cols, F.lit(0).alias("CLUSTER"))
     pipe = Pipeline(stages=[VectorAssembler(inputCols=cols, outputCol="_v"),
                             StandardScaler(inputCol="_v", outputCol="_features", withMean=True, withStd=True),
