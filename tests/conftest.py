@@ -20,6 +20,7 @@ def spark():
     s = build_session("local[4]", app_name="tickwise-tests", **{
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": work,
+        "spark.sql.warehouse.dir": os.path.join(work, "warehouse"),
         "spark.driver.memory": "8g",
     })
     s.sparkContext.setLogLevel("ERROR")

@@ -8,10 +8,12 @@ import os
 
 import pytest
 
+from tests.compare import assert_same_rows
 from tickwise import schemas
 from tickwise.operators import features
 from tickwise.plans import jobs
 from tickwise.sources import csv as csv_io
+from tickwise.sources.tables import append, create_base_tables, load, read_table
 
 
 def bars(spark):
@@ -88,7 +90,6 @@ def test_empty_input_writes_nothing(spark, tmp_folder):
 
 def test_landing_readers_and_base_tables(spark, tmp_folder):
     from tickwise.sources import landing
-    from tickwise.sources.tables import create_base_tables, read_table
 
     # made-up landed envelopes written as JSON lines, one of them malformed
     lines = ['{"response_id": 1, "symbol": "AAA", "status": 200, "body": "{}"}', 'not json',
@@ -103,3 +104,19 @@ def test_landing_readers_and_base_tables(spark, tmp_folder):
     assert create_base_tables(spark, wh) == ["stock_prices", "news_articles", "news_articles_sentiment"]
     assert create_base_tables(spark, wh) == []
     assert read_table(spark, os.path.join(wh, "stock_prices.parquet"), schemas.STOCK_PRICES).count() == 0
+
+
+def test_jobs_on_catalog_tables(spark, sf0001, tmp_folder):
+    """Scoring replaces a table given by name, and the features read tables by name."""
+    assert create_base_tables(spark, "market") == ["stock_prices", "news_articles", "news_articles_sentiment"]
+    assert create_base_tables(spark, "market") == []
+    stock, arts, lexicon = (load(spark, sf0001, t) for t in ("stock_prices", "news_articles", "sentiment_lexicon"))
+    assert append(stock, "market.stock_prices") == stock.count()
+    append(arts, "market.news_articles")
+    for _ in range(2):
+        done = jobs.score_news_to_table(load(spark, "market", "news_articles"), lexicon, "market.news_articles_sentiment")
+        assert done.rows == arts.count() == spark.table("market.news_articles_sentiment").count()
+    got = jobs.export_features(load(spark, "market", "stock_prices"), load(spark, "market", "news_articles_sentiment"),
+                               os.path.join(tmp_folder, "features"))
+    exp = features.extended_features(stock, jobs.scored_table_rows(arts, lexicon))
+    assert_same_rows(got.toPandas(), exp.toPandas())

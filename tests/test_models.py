@@ -4,6 +4,8 @@ shape of the direction and clustering outputs."""
 from __future__ import annotations
 
 import os
+import random
+from datetime import date, timedelta
 
 from pyspark.sql import functions as F
 
@@ -29,6 +31,21 @@ def test_sentiment_model_beats_constant_baseline(spark, sf001, tmp_folder):
     assert same.count() == 0
 
 
+def test_direction_model_learns_what_sentiment_foretells(spark):
+    # made-up days whose news tone decides the next day's return
+    rng, rows = random.Random(3), []
+    for symbol in ("AAA", "BBB", "CCC"):
+        tone = 0.0
+        for day in range(120):
+            ret = 0.01 * tone + rng.gauss(0, 0.001)
+            tone = rng.uniform(-1, 1)
+            rows.append((symbol, date(2026, 1, 1) + timedelta(days=day), ret, ret / 2, tone, 3))
+    daily = spark.createDataFrame(rows, "SYMBOL string, DAY date, RETURN double, INTRADAY_RETURN double, AVG_SENTIMENT double, ARTICLES bigint")
+    report = models.direction_accuracy(models.next_day_direction(daily)).first()
+    assert report["DAYS"] > 90
+    assert report["ACCURACY"] > 0.9 > report["BASELINE"]
+
+
 def test_direction_and_clusters(spark, sf001):
     d = Q.next_day_direction_model(spark, sf001)
     rows = d.collect()

@@ -59,10 +59,13 @@ def test_tick_bars_stream(spark, sf0001, tmp_folder):
     table, ck = os.path.join(tmp_folder, "bars"), os.path.join(tmp_folder, "ck")
     land(ticks, landing, "received_at", 3)
     st.run_available(st.tick_bars(spark, landing, table, ck))
+    expected = multiset(bars.bars_from_ticks(st.kept_prints(ticks).drop("_w")))
+    # the stream alone closes every window but each symbol's latest
+    streamed = multiset(st.read_appended(spark, table, st.BAR_TABLE))
+    assert set(streamed) <= set(expected)
+    assert len(streamed) >= 0.9 * len(expected)
     st.close_tick_bars(spark, ticks, table)
-    got = st.read_appended(spark, table, st.BAR_TABLE)
-    expected = bars.bars_from_ticks(st.kept_prints(ticks).drop("_w"))
-    assert multiset(got) == multiset(expected)
+    assert multiset(st.read_appended(spark, table, st.BAR_TABLE)) == expected
 
 
 def test_features_and_symbol_sentiment_streams(spark, sf0001, tmp_folder):

@@ -98,60 +98,47 @@ def top_sentiment_articles(scored: DataFrame, k: int = 3) -> DataFrame:
             .unionByName(bot.where(F.col("_r") <= k).withColumn("SIDE", F.lit("bottom")).select(*cols)))
 
 
+def last_bars(asked: DataFrame, clean: DataFrame) -> DataFrame:
+    """``asked`` (SYMBOL, an exchange time AT, other columns) with BAR, the symbol's last bar
+    (TS, CLOSE) that ends at or before AT; NULL if there is none.
+
+    Questions and bars of one symbol and day meet in one ordered window, so a busy symbol is
+    split by days. Where a day has no earlier bar, the last one of the days before counts,
+    found among one row per symbol and day.
+    """
+    ends = F.col("TS") + F.expr("INTERVAL 5 MINUTES")
+    bars = clean.select("SYMBOL", ends.alias("AT"), F.struct("TS", "CLOSE").alias("BAR"))
+    rows = asked.withColumn("_asks", F.lit(True)).unionByName(bars, allowMissingColumns=True).withColumn("_day", F.to_date("AT"))
+    so_far = (Window.partitionBy("SYMBOL", "_day").orderBy("AT", F.col("_asks").asc_nulls_first())
+              .rowsBetween(Window.unboundedPreceding, 0))
+    days_before = Window.partitionBy("SYMBOL").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (rows.groupBy("SYMBOL", "_day").agg(F.max_by("BAR", F.when(F.col("BAR").isNotNull(), F.col("AT"))).alias("_closing"))
+               .select("SYMBOL", "_day", F.last("_closing", ignorenulls=True).over(days_before).alias("_earlier")))
+    return (rows.withColumn("BAR", F.last("BAR", ignorenulls=True).over(so_far)).where("_asks")
+            .join(earlier, ["SYMBOL", "_day"]).select(*asked.columns, F.coalesce("BAR", "_earlier").alias("BAR")))
+
+
 def news_price_reaction(scored: DataFrame, clean: DataFrame, horizon_minutes: int = 30) -> DataFrame:
     """Event study: for each distinct news row with a symbol and time, the last bar ending at
     or before publication (BASE) and at or before publication + horizon (AFTER).
 
-    Bars and news events of one symbol and exchange day meet in one ordered window; a news
-    event whose day has no earlier bar falls back to the symbol's last bar of an earlier day,
-    found on the per-day table (bounded by the calendar). The hot symbol's news is thus split
-    by day rather than gathered into one task.
+    Bars are looked up once for every distinct symbol and time. Texts take no part in that;
+    they meet the result in a single join.
     """
-    h = F.expr(f"INTERVAL {int(horizon_minutes)} MINUTES")
-    news = (scored.where(F.col("SYMBOL").isNotNull() & F.col("PUBLISHED_AT").isNotNull())
-            .select("TITLE", "CONTENT", "PUBLISHED_AT", "SYMBOL", "SENTIMENT_SCORE").distinct()
-            .withColumn("_t", exchange_time("PUBLISHED_AT")))
-    bars = clean.select("SYMBOL", "TS", "CLOSE").withColumn("_end", F.col("TS") + F.expr("INTERVAL 5 MINUTES"))
-
-    def as_of(at: Column, label: str) -> DataFrame:
-        ev = news.withColumn("_at", at).withColumn("_day", F.to_date("_at"))
-        b = bars.withColumn("_day", F.to_date("_end"))
-        # same-day lookup
-        both = (ev.select("SYMBOL", "_day", F.col("_at").alias("_time"), F.lit(1).alias("_kind"),
-                          F.struct("TITLE", "CONTENT", "PUBLISHED_AT", "SENTIMENT_SCORE", "_t").alias("_ev"),
-                          F.lit(None).cast("struct<TS:timestamp_ntz,CLOSE:double>").alias("_bar"))
-                .unionByName(b.select("SYMBOL", "_day", F.col("_end").alias("_time"), F.lit(0).alias("_kind"),
-                                      F.lit(None).cast(ev.select(F.struct("TITLE", "CONTENT", "PUBLISHED_AT", "SENTIMENT_SCORE", "_t")).schema[0].dataType).alias("_ev"),
-                                      F.struct("TS", "CLOSE").alias("_bar"))))
-        w = (Window.partitionBy("SYMBOL", "_day").orderBy("_time", "_kind")
-             .rowsBetween(Window.unboundedPreceding, 0))
-        same_day = (both.withColumn("_hit", F.last("_bar", ignorenulls=True).over(w))
-                    .where(F.col("_kind") == 1).select("SYMBOL", "_day", "_ev", "_hit"))
-        # fallback: last bar of the latest earlier day with bars
-        last_of_day = b.groupBy("SYMBOL", "_day").agg(F.max_by(F.struct("TS", "CLOSE"), "_end").alias("_last"))
-        # on one day the event row sorts before that day's bars, so only earlier days count
-        ev_days = same_day.select("SYMBOL", "_day").distinct().withColumn("_k", F.lit(0))
-        day_rows = last_of_day.select("SYMBOL", "_day", F.lit(1).alias("_k"), "_last").unionByName(
-            ev_days.withColumn("_last", F.lit(None).cast("struct<TS:timestamp_ntz,CLOSE:double>")))
-        wd = Window.partitionBy("SYMBOL").orderBy("_day", "_k").rowsBetween(Window.unboundedPreceding, -1)
-        prev = (day_rows.withColumn("_prev", F.last("_last", ignorenulls=True).over(wd))
-                .where(F.col("_k") == 0).select("SYMBOL", "_day", "_prev"))
-        return (same_day.join(prev, ["SYMBOL", "_day"], "left")
-                .select("SYMBOL", "_ev", F.lit(label).alias("_role"), F.coalesce("_hit", "_prev").alias("_hit")))
-
-    both_roles = as_of(F.col("_t"), "base").unionByName(as_of(F.col("_t") + h, "after"))
-    joined = both_roles.groupBy("SYMBOL", "_ev").agg(
-        F.first(F.when(F.col("_role") == "base", F.col("_hit")), ignorenulls=True).alias("_base"),
-        F.first(F.when(F.col("_role") == "after", F.col("_hit")), ignorenulls=True).alias("_after"))
-    b_ts, b_close = F.col("_base.TS"), F.col("_base.CLOSE")
-    a_ts = F.when(b_ts.isNotNull(), F.col("_after.TS"))
-    a_close = F.when(b_ts.isNotNull(), F.col("_after.CLOSE"))
-    return joined.select(
-        F.col("_ev.TITLE").alias("TITLE"), F.col("_ev.CONTENT").alias("CONTENT"),
-        F.col("_ev.PUBLISHED_AT").alias("PUBLISHED_AT"), "SYMBOL",
-        F.col("_ev.SENTIMENT_SCORE").alias("SENTIMENT_SCORE"),
-        b_ts.alias("BASE_TS"), b_close.alias("BASE_CLOSE"), a_ts.alias("AFTER_TS"), a_close.alias("AFTER_CLOSE"),
-        (a_close / b_close - 1).alias("REACTION"))
+    news = scored.where(F.col("SYMBOL").isNotNull() & F.col("PUBLISHED_AT").isNotNull())
+    published = exchange_time("PUBLISHED_AT")
+    later = published + F.expr(f"INTERVAL {int(horizon_minutes)} MINUTES")
+    asked = news.select("SYMBOL", "PUBLISHED_AT").distinct().select(
+        "SYMBOL", "PUBLISHED_AT", F.explode(F.create_map(F.lit("base"), published, F.lit("after"), later)).alias("_role", "AT"))
+    found = last_bars(asked, clean).groupBy("SYMBOL", "PUBLISHED_AT").agg(
+        *[F.max(F.when(F.col("_role") == role, F.col("BAR"))).alias(f"_{role}") for role in ("base", "after")])
+    after = F.when(F.col("_base").isNotNull(), F.col("_after"))
+    return (news.select("TITLE", "CONTENT", "PUBLISHED_AT", "SYMBOL", "SENTIMENT_SCORE").distinct()
+            .join(found, ["SYMBOL", "PUBLISHED_AT"]).select(
+        "TITLE", "CONTENT", "PUBLISHED_AT", "SYMBOL", "SENTIMENT_SCORE",
+        F.col("_base.TS").alias("BASE_TS"), F.col("_base.CLOSE").alias("BASE_CLOSE"),
+        after["TS"].alias("AFTER_TS"), after["CLOSE"].alias("AFTER_CLOSE"),
+        (after["CLOSE"] / F.col("_base.CLOSE") - 1).alias("REACTION")))
 
 
 def article_symbol_tags(articles: DataFrame, active: DataFrame) -> DataFrame:
@@ -191,7 +178,7 @@ def news_volume_hourly(articles: DataFrame) -> DataFrame:
     """Per outlet and UTC hour: rows, distinct articles (RAW) and distinct non-NULL URLs."""
     a = articles.where(F.col("PUBLISHED_AT").isNotNull()).withColumn("HOUR", truncate_instant_to_hour("PUBLISHED_AT"))
     return a.groupBy("SOURCE", "HOUR").agg(
-        F.count(F.lit(1)).alias("ROWS"), F.countDistinct("RAW").alias("ARTICLES"),
+        F.count(F.lit(1)).alias("ROWS"), F.countDistinct(F.sha2("RAW", 256)).alias("ARTICLES"),
         F.countDistinct("URL").alias("URLS"))
 
 

@@ -132,6 +132,15 @@ def next_day_direction(daily: DataFrame, train_fraction: float = 0.7) -> DataFra
         F.when(F.unix_date("DAY") <= F.lit(cut), "train").otherwise("test").alias("SPLIT"))
 
 
+def direction_accuracy(predictions: DataFrame) -> DataFrame:
+    """How well ``next_day_direction`` does on the days it did not learn from, in one row:
+    DAYS, ACCURACY and BASELINE, the accuracy of always giving the commoner answer."""
+    up = F.avg(F.col("ACTUAL_UP").cast("double"))
+    return predictions.where((F.col("SPLIT") == "test") & F.col("ACTUAL_UP").isNotNull()).agg(
+        F.count(F.lit(1)).alias("DAYS"), F.avg((F.col("PREDICTED_UP") == F.col("ACTUAL_UP")).cast("double")).alias("ACCURACY"),
+        F.greatest(up, 1 - up).alias("BASELINE"))
+
+
 def symbol_profiles(clean_returns: DataFrame, daily: DataFrame, sentiment_by_symbol: DataFrame) -> DataFrame:
     """Per symbol: mean and volatility of bar returns, mean and volatility of daily returns,
     and mean news sentiment (0 without news)."""

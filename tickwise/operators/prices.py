@@ -71,8 +71,8 @@ def _ok_status() -> Column:
 
 def price_series_key(responses: DataFrame) -> DataFrame:
     """Per distinct response with a JSON-object body: the series key ingest would read."""
-    parsed = with_series(distinct_landings(responses).select("response_id", "body"))
-    return parsed.where("_is_object").select("response_id", F.col("_series_key").alias("SERIES_KEY"))
+    parsed = responses.where(F.json_object_keys("body").isNotNull())
+    return parsed.select("response_id", series_key(F.col("body")).alias("SERIES_KEY")).distinct()
 
 
 def _entry_json(value: Column, is_text: Column) -> Column:
@@ -152,8 +152,8 @@ def response_reasons(responses: DataFrame) -> DataFrame:
 
     Columns: response_id, symbol, fetched_at, status, LANDINGS, BARS, REASON, MESSAGE.
     """
-    counted = responses.groupBy(*responses.columns).agg(F.count(F.lit(1)).alias("LANDINGS"))
-    parsed = with_series(counted)
+    # landings are parsed where they are read, so that only the outcome is shuffled
+    parsed = with_series(responses)
     entries = F.coalesce(F.col("_series"), F.create_map().cast("map<string,string>"))
     n_entries = F.size(entries)
     ok_bars = F.aggregate(
@@ -171,9 +171,10 @@ def response_reasons(responses: DataFrame) -> DataFrame:
               .when(n_entries == 0, "empty_series")
               .when(F.col("_bars") == 0, "all_bars_bad"))
     return (parsed.withColumn("_bars", F.when(_ok_status() & F.col("_is_object"), ok_bars).otherwise(0))
-            .select("response_id", "symbol", "fetched_at", "status", "LANDINGS",
-                    F.col("_bars").alias("BARS"), reason.alias("REASON"),
-                    F.when(F.col("_is_object"), message).alias("MESSAGE")))
+            .select("response_id", "symbol", "fetched_at", "status", F.col("_bars").alias("BARS"),
+                    reason.alias("REASON"), F.when(F.col("_is_object"), message).alias("MESSAGE"))
+            .groupBy("response_id", "symbol", "fetched_at", "status", "BARS", "REASON", "MESSAGE")
+            .agg(F.count(F.lit(1)).alias("LANDINGS")))
 
 
 def _entry_is_good(key: Column, value: Column) -> Column:

@@ -25,7 +25,9 @@ def profile_table(df: DataFrame, table_name: str) -> DataFrame:
         fractional = isinstance(f.dataType, (T.DoubleType, T.FloatType))
         value = F.when(~F.isnan(c), c) if fractional else c
         aggs.append(F.count(value).alias(f"_nn{i}"))
-        aggs.append(F.count_distinct(value).alias(f"_d{i}"))
+        # a digest stands for a long text, so counting shuffles no texts
+        short = F.when(F.length(c) > 64, F.sha2(c, 256)).otherwise(c) if isinstance(f.dataType, T.StringType) else value
+        aggs.append(F.count_distinct(short).alias(f"_d{i}"))
         if numeric:
             v = value.cast("double")
             aggs += [F.min(v).alias(f"_min{i}"), F.max(v).alias(f"_max{i}"), F.avg(v).alias(f"_avg{i}")]

@@ -3,11 +3,12 @@ approximate counts and reproducible samples."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.functions.columns import split_tokens, strip_token
 from tickwise.operators.news import ARTICLE_COLUMNS
+from tickwise.sources.tables import stored
 
 
 def content_key_normalised(c: str = "CONTENT"):
@@ -93,46 +94,36 @@ def shingles(tokens: str = "_toks", size: int = 3):
     return F.when(n >= size, F.array_distinct(runs))
 
 
-def near_duplicate_articles(articles: DataFrame, threshold: float = 0.8, bands: int = 20,
-                            rows_per_band: int = 5, seed: int = 7) -> DataFrame:
-    """Pairs of distinct articles (RAW_A < RAW_B) whose 3-token shingle sets have Jaccard
+def near_duplicate_articles(articles: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """All pairs of distinct articles (RAW_A < RAW_B) whose 3-token shingle sets have a Jaccard
     similarity of at least ``threshold``, with the exact similarity.
 
-    Candidates come from MinHash banding. Each article's distinct shingles are exploded to
-    rows and its bands * rows_per_band min-hashes are one aggregation per article (min of
-    seeded 64-bit hashes, all code-generated). Two articles become candidates when all
-    hashes of any band agree: with 20 bands of 5 rows a pair at similarity 0.9 is missed
-    with probability below 1e-7, while pairs below 0.5 rarely meet. Candidates then get the
-    exact similarity from their shingle arrays and are filtered by ``threshold``.
+    Articles with equal tokens count as one text until the end. Two sets this similar share at
+    least one of their rarest shingles: of n shingles, the n - ceil(threshold * n) + 1 rarest
+    are enough. So texts meet on those alone, common phrases bring none together, and no pair
+    is missed. Shingles are compared by their 64-bit hashes.
     """
-    k = bands * rows_per_band
-    # articles are keyed by the SHA-256 of RAW from here on, so exploded rows carry 32 bytes
-    # instead of the whole article text
-    raw = articles.select("RAW", "CONTENT").distinct().withColumn("_id", F.sha2("RAW", 256))
-    docs = raw.select("_id", split_tokens(F.lower(F.col("CONTENT"))).alias("_toks"))
-    docs = docs.select("_id", shingles("_toks").alias("_sh"))
-    # explode_outer plus a NULL test on the element: filtering on the array itself would be
-    # pushed below the de-duplication and tokenize every text twice
-    hashed = (docs.select("_id", F.explode_outer("_sh").alias("_s")).where(F.col("_s").isNotNull())
-              .select("_id", F.xxhash64("_s", F.lit(seed)).alias("_h")))
-    sig = hashed.groupBy("_id").agg(*[F.min(F.xxhash64("_h", F.lit(i))).alias(f"_m{i}") for i in range(k)])
-    band_keys = F.array(*[
-        F.struct(F.lit(b).alias("band"),
-                 F.xxhash64(*[F.col(f"_m{b * rows_per_band + j}") for j in range(rows_per_band)]).alias("key"))
-        for b in range(bands)])
-    banded = sig.select("_id", F.explode(band_keys).alias("_b")).select("_id", "_b.band", "_b.key")
-    a, b = banded.alias("a"), banded.alias("b")
-    cand = (a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.key") == F.col("b.key"))
-                   & (F.col("a._id") != F.col("b._id")))
-            .select(F.col("a._id").alias("_ia"), F.col("b._id").alias("_ib")).distinct())
-    names = raw.select("_id", "RAW")
-    cand = (cand.join(names.select(F.col("_id").alias("_ia"), F.col("RAW").alias("RAW_A")), "_ia")
-            .join(names.select(F.col("_id").alias("_ib"), F.col("RAW").alias("RAW_B")), "_ib")
-            .where(F.col("RAW_A") < F.col("RAW_B")))
-    sa = docs.select(F.col("_id").alias("_ia"), F.col("_sh").alias("_sa"))
-    sb = docs.select(F.col("_id").alias("_ib"), F.col("_sh").alias("_sb"))
-    inter = F.size(F.array_intersect("_sa", "_sb"))
-    union = F.size(F.array_union("_sa", "_sb"))
-    sim = inter / union
-    return (cand.join(sa, "_ia").join(sb, "_ib").select("RAW_A", "RAW_B", sim.alias("SIMILARITY"))
-            .where(F.col("SIMILARITY") >= threshold))
+    tokens = split_tokens(F.lower(F.col("CONTENT")))
+    members = stored(articles.select("RAW", "CONTENT").distinct().select("RAW", tokens.alias("_toks")).select(
+        "RAW", F.sha2(F.concat_ws(" ", "_toks"), 256).alias("text"),
+        F.transform(shingles("_toks"), lambda s: F.xxhash64(s)).alias("shingles")), "shingles")
+    texts = stored(members.where("shingles is not null").groupBy("text").agg(
+        F.any_value("shingles").alias("shingles"), F.count(F.lit(1)).alias("copies")), "texts")
+    each = texts.select("text", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    rarity = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders"))
+    rarest = F.row_number().over(Window.partitionBy("text").orderBy("holders", "shingle"))
+    rare = stored(each.join(rarity, "shingle").withColumn("_rank", rarest).where(F.col("_rank") <= F.col("n") - F.ceil(F.col("n") * threshold - 1e-9) + 1)
+                  .where("holders > 1").select("text", "n", "shingle"), "rare")
+    a, b = (rare.select("shingle", F.col("text").alias(f"text_{x}"), F.col("n").alias(f"n_{x}")) for x in "ab")
+    met = (a.join(b, "shingle").where((F.col("text_a") < F.col("text_b")) & (F.least("n_a", "n_b") >= F.greatest("n_a", "n_b") * threshold - 1e-9))
+           .select("text_a", "text_b").distinct())
+    sets = [texts.select(F.col("text").alias(f"text_{x}"), F.col("shingles").alias(f"_{x}")) for x in "ab"]
+    both = F.size(F.array_intersect("_a", "_b"))
+    alike = stored(met.join(sets[0], "text_a").join(sets[1], "text_b")
+                   .select("text_a", "text_b", (both / (F.size("_a") + F.size("_b") - both)).alias("SIMILARITY"))
+                   .where(F.col("SIMILARITY") >= threshold), "alike")
+    pairs = (alike.unionByName(alike.select(F.col("text_b").alias("text_a"), F.col("text_a").alias("text_b"), "SIMILARITY"))
+             .unionByName(texts.where("copies > 1").select(F.col("text").alias("text_a"), F.col("text").alias("text_b"), F.lit(1.0).alias("SIMILARITY"))))
+    named = [members.select(F.col("text").alias(f"text_{x.lower()}"), F.col("RAW").alias(f"RAW_{x}")) for x in "AB"]
+    return (pairs.join(named[0], "text_a").join(named[1], "text_b").where("RAW_A < RAW_B")
+            .select("RAW_A", "RAW_B", "SIMILARITY"))

@@ -24,7 +24,7 @@ from pyspark.sql.utils import AnalysisException
 from tickwise import schemas
 from tickwise.operators import news, prices, sentiment
 from tickwise.plans.jobs import JobResult
-from tickwise.sources.tables import Staged, append, conform
+from tickwise.sources.tables import append, conform, stored
 
 log = logging.getLogger("tickwise")
 
@@ -74,11 +74,12 @@ def ingest_prices_incremental(spark: SparkSession, responses: DataFrame, watchli
     bars = prices.price_bars_flattened(prices.watchlist_responses(fresh, watchlist))
     rows = bars.select(*[F.col(f.name) for f in schemas.STOCK_PRICES.fields],
                        F.col("response_id").alias("_response_id"))
-    with Staged(rows) as staged:
-        if staged.rows == 0:
-            log.info("no new bars")
-            return JobResult(0, None)
-        n = _append_by_input(staged.df, ["_response_id"], table, rows=staged.rows, sort=("SYMBOL", "TS"))
+    staged = stored(rows)
+    n = staged.count()
+    if n == 0:
+        log.info("no new bars")
+        return JobResult(0, None)
+    _append_by_input(staged, ["_response_id"], table, rows=n, sort=("SYMBOL", "TS"))
     log.info("inserted %d rows into %s", n, table)
     return JobResult(n, table)
 
@@ -93,11 +94,12 @@ def ingest_news_incremental(spark: SparkSession, pages: DataFrame, table: str, m
         kept = kept.join(committed, (kept["fetch_id"] == committed["_fetch_id"]) & (kept["page"] == committed["_page"]),
                          "left_anti")
     rows = kept.select(*news.ARTICLE_COLUMNS, F.col("fetch_id").alias("_fetch_id"), F.col("page").alias("_page"))
-    with Staged(rows) as staged:
-        if staged.rows == 0:
-            log.info("no new articles")
-            return JobResult(0, None)
-        n = _append_by_input(staged.df, ["_fetch_id", "_page"], table, rows=staged.rows)
+    staged = stored(rows)
+    n = staged.count()
+    if n == 0:
+        log.info("no new articles")
+        return JobResult(0, None)
+    _append_by_input(staged, ["_fetch_id", "_page"], table, rows=n)
     log.info("inserted %d rows into %s", n, table)
     return JobResult(n, table)
 
@@ -121,11 +123,12 @@ def score_rows_incremental(spark: SparkSession, arts: DataFrame, lexicon: DataFr
     rows = scored.select(F.col("TITLE"), F.col("CONTENT"), F.col("PUBLISHED_AT").cast("timestamp"),
                          F.lit(default_symbol).alias("SYMBOL"), F.col("SENTIMENT_SCORE").cast("double"),
                          "_source_file")
-    with Staged(rows) as staged:
-        if staged.rows == 0:
-            log.info("no new articles to score")
-            return JobResult(0, None)
-        n = _append_by_input(staged.df, ["_source_file"], table, rows=staged.rows)
+    staged = stored(rows)
+    n = staged.count()
+    if n == 0:
+        log.info("no new articles to score")
+        return JobResult(0, None)
+    _append_by_input(staged, ["_source_file"], table, rows=n)
     log.info("inserted %d rows into %s", n, table)
     return JobResult(n, table)
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tickwise import schemas
 from tickwise.operators import features, news, prices, sentiment
 from tickwise.sources import csv as csv_io
-from tickwise.sources.tables import Staged, append, conform, overwrite
+from tickwise.sources.tables import append, conform, overwrite, stored
 
 log = logging.getLogger("tickwise")
 
@@ -35,22 +35,24 @@ def ingest_prices(responses: DataFrame, watchlist: DataFrame, table: str) -> Job
     Failed or series-less responses are skipped and the others go on; bars are sorted by
     (SYMBOL, TS) within each written file.
     """
-    with Staged(conform(prices.ingest_bars(responses, watchlist), schemas.STOCK_PRICES)) as bars:
-        if bars.rows == 0:
-            log.info("no bars to write")
-            return JobResult(0, None)
-        n = append(bars.df.sortWithinPartitions("SYMBOL", "TS"), table, rows=bars.rows)
+    bars = stored(conform(prices.ingest_bars(responses, watchlist), schemas.STOCK_PRICES))
+    n = bars.count()
+    if n == 0:
+        log.info("no bars to write")
+        return JobResult(0, None)
+    append(bars.sortWithinPartitions("SYMBOL", "TS"), table, rows=n)
     log.info("inserted %d rows into %s", n, table)
     return JobResult(n, table)
 
 
 def ingest_news(pages: DataFrame, table: str, max_pages: int = 2, language: str = "en") -> JobResult:
     """Flatten kept English search pages into article rows and append them."""
-    with Staged(conform(news.ingest_articles(pages, max_pages, language), schemas.NEWS_ARTICLES)) as rows:
-        if rows.rows == 0:
-            log.info("no articles to write")
-            return JobResult(0, None)
-        n = append(rows.df, table, rows=rows.rows)
+    rows = stored(conform(news.ingest_articles(pages, max_pages, language), schemas.NEWS_ARTICLES))
+    n = rows.count()
+    if n == 0:
+        log.info("no articles to write")
+        return JobResult(0, None)
+    append(rows, table, rows=n)
     log.info("inserted %d rows into %s", n, table)
     return JobResult(n, table)
 

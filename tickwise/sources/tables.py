@@ -1,8 +1,8 @@
 """Reading and writing stored tables.
 
-A table lives in a folder of Parquet files. ``read_table`` accepts either such a folder or a
-single ``<name>.parquet`` file, always with the explicit schema from ``tickwise.schemas``,
-so no job depends on type inference.
+A table is given by the path of its Parquet files or by its name in Spark's catalog. Paths
+hold a '/', names do not: ``/data/stock_prices.parquet`` and ``market.stock_prices``. Paths are
+read with the explicit schema from ``tickwise.schemas``, so no job depends on type inference.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,13 +18,20 @@ from tickwise import schemas
 from tickwise.session import scratch_path
 
 
+def is_path(table: str) -> bool:
+    """Whether a table, or a place that holds tables, is given by path and not by name."""
+    return "/" in table
+
+
 def table_path(folder: str, name: str) -> str:
-    """Path of table ``name`` inside a folder of ``<name>.parquet`` tables."""
-    return f"{folder.rstrip('/')}/{name}.parquet"
+    """Table ``name`` in a folder of ``<name>.parquet`` tables, or in a catalog schema."""
+    return f"{folder.rstrip('/')}/{name}.parquet" if is_path(folder) else f"{folder}.{name}"
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a Parquet table with an explicit schema (no inference)."""
+    """Read a table by path or name, with an explicit schema if one is given."""
+    if not is_path(path):
+        return conform(spark.table(path), schema) if schema is not None else spark.table(path)
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
@@ -32,12 +39,14 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
 
 
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read table ``name`` from a folder of tables, with its declared schema."""
+    """Read table ``name`` from a folder or catalog schema, with its declared columns."""
     return read_table(spark, table_path(folder, name), schemas.TABLES.get(name))
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a readable Parquet table lies at ``path``."""
+    """Whether a table of that name, or a readable one at that path, exists."""
+    if not is_path(path):
+        return spark.catalog.tableExists(path)
     try:
         spark.read.parquet(path)
         return True
@@ -48,16 +57,22 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def create_table_if_missing(spark: SparkSession, path: str, schema: T.StructType) -> bool:
-    """Create an empty table with ``schema`` at ``path`` unless one exists; True if created."""
+    """Create an empty table with ``schema`` unless one exists; True if created."""
     if table_exists(spark, path):
         return False
-    spark.createDataFrame([], schema).write.mode("append").parquet(path)
+    _write(spark.createDataFrame([], schema).write.mode("append"), path)
     return True
 
 
+def _write(writer: DataFrameWriter, table: str) -> None:
+    writer.parquet(table) if is_path(table) else writer.saveAsTable(table, format="parquet")
+
+
 def create_base_tables(spark: SparkSession, folder: str) -> list[str]:
     """Create the stored tables (prices, articles, scored articles) that are missing in a
-    warehouse folder of ``<name>.parquet`` tables; returns the names created."""
+    warehouse folder or catalog schema, and the schema itself; returns the names created."""
+    if not is_path(folder):
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {folder}")
     created = []
     for name in ("stock_prices", "news_articles", "news_articles_sentiment"):
         if create_table_if_missing(spark, table_path(folder, name), schemas.TABLES[name]):
@@ -71,7 +86,7 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def append(df: DataFrame, path: str, one_file_per_task: bool = False, rows: int | None = None) -> int:
-    """Append ``df`` to the table at ``path`` and return the number of rows inserted.
+    """Append ``df`` to a table (path or name) and return the number of rows inserted.
 
     Without a known ``rows`` count, the count comes from an ``Observation`` on the write
     itself, so the input is read once. ``one_file_per_task`` keeps each task's rows in a
@@ -84,15 +99,15 @@ def append(df: DataFrame, path: str, one_file_per_task: bool = False, rows: int
     writer = df.write.mode("append")
     if one_file_per_task:
         writer = writer.option("maxRecordsPerFile", 0)
-    writer.parquet(path)
+    _write(writer, path)
     return int(obs.get["rows"]) if obs is not None else rows
 
 
 def overwrite(df: DataFrame, path: str) -> int:
-    """Replace the table at ``path`` with ``df`` and return the number of rows written."""
+    """Replace a table (path or name) with ``df`` and return the number of rows written."""
     obs = Observation("overwritten")
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    observed.write.mode("overwrite").parquet(path)
+    _write(observed.write.mode("overwrite"), path)
     return int(obs.get["rows"])
 
 
@@ -122,20 +137,12 @@ def read_merged(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
     return spark.read.parquet(path).drop("_part") if table_exists(spark, path) else spark.createDataFrame([], schema)
 
 
-class Staged:
-    """A batch kept (memory, then local disk) while a job counts it and writes it, so the
-    empty-input guard and the write share one computation; ``rows`` is its row count.
-    Lost blocks are recomputed from lineage, so executor loss costs time, not correctness."""
+def stored(df: DataFrame, name: str = "staged") -> DataFrame:
+    """Write ``df`` once to a new folder in the shared working folder and return that copy.
 
-    def __init__(self, df: DataFrame):
-        from pyspark import StorageLevel
-
-        self.df = df.persist(StorageLevel.MEMORY_AND_DISK)
-        self.rows = 0
-
-    def __enter__(self) -> "Staged":
-        self.rows = self.df.count()
-        return self
-
-    def __exit__(self, *exc) -> None:
-        self.df.unpersist()
+    It outlives executors, and counting it reads no more than file footers, so a job can test
+    for empty input before it writes.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
