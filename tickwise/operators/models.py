@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.operators import sentiment
+from tickwise.sources.tables import stored
 
 log = logging.getLogger("tickwise")
 
@@ -28,23 +29,20 @@ class HeldOutReport:
     rows: int
 
 
-FEATURES = ["_lex_content", "_lex_title", "_lex_both", "_log_len"]
+FEATURES = ["_tone", "_log_len"]
 
 
 def text_features(df: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Numeric text features: the lexicon compound scores of CONTENT, of TITLE and of both
-    together, and the log length of CONTENT. Each is a distributed lexicon job (see
-    ``tickwise.operators.sentiment``), so equal TITLE and CONTENT give equal features."""
-    both = df.withColumn("_both", F.concat_ws(" ", F.coalesce("TITLE", F.lit("")), F.coalesce("CONTENT", F.lit(""))))
-    a = sentiment.add_sentiment(both, lexicon, text="CONTENT", out="_lex_content")
-    a = sentiment.add_sentiment(a, lexicon, text="TITLE", out="_lex_title")
-    a = sentiment.add_sentiment(a, lexicon, text="_both", out="_lex_both")
-    return a.withColumn("_log_len", F.log1p(F.coalesce(F.length("CONTENT"), F.lit(0)).cast("double"))).drop("_both")
+    """Numeric text features: the lexicon compound score of TITLE and CONTENT read as one text,
+    and the log length of CONTENT. Equal TITLE and CONTENT give equal features."""
+    both = df.withColumn("_both", F.concat_ws(" ", "TITLE", "CONTENT"))
+    return (sentiment.add_sentiment(both, lexicon, text="_both", out="_tone").drop("_both")
+            .withColumn("_log_len", F.log1p(F.coalesce(F.length("CONTENT"), F.lit(0)).cast("double"))))
 
 
 def sentiment_regression() -> Pipeline:
     """A Huber-loss linear regression on the text features: robust to the noisy labels and,
-    with four inputs, stable on small training sets."""
+    with two inputs, stable on small training sets."""
     return Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="_features"),
         LinearRegression(featuresCol="_features", labelCol="label", predictionCol="_pred", loss="huber", maxIter=200),
@@ -58,7 +56,7 @@ def train_sentiment_model(labelled: DataFrame, lexicon: DataFrame, cutoff: str =
     that of always predicting the training mean. The fitted model is saved to ``model_path``."""
     usable = labelled.where((F.length("CONTENT") > 0) & F.col("SENTIMENT_SCORE").isNotNull())
     usable = text_features(usable.select("TITLE", "CONTENT", "PUBLISHED_AT", "SENTIMENT_SCORE"), lexicon)
-    usable = usable.withColumn("label", F.col("SENTIMENT_SCORE"))
+    usable = stored(usable.select("PUBLISHED_AT", *FEATURES, F.col("SENTIMENT_SCORE").alias("label")), "text_features")
     cut = F.lit(cutoff + "T00:00:00Z").cast("timestamp")
     train = usable.where(F.col("PUBLISHED_AT") < cut)
     held = usable.where(F.col("PUBLISHED_AT") >= cut)
