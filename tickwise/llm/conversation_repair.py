@@ -23,6 +23,9 @@ from pyspark.sql import functions as F
 from tickwise.llm.common import saved
 
 REROLE_COST, DELETE_COST, INSERT_COST, TRUNCATED_COST = 1, 2, 5, 5
+# The cheapest stack can follow any other after two inserted and two deleted turns, so a stack
+# that costs this much more never wins.
+HOPELESS = 2 * (INSERT_COST + DELETE_COST)
 ROLES = {"s": "system", "u": "user", "a": "assistant"}
 FAULTS = ("", "blank", "duplicate", "truncated")
 SPACE = " \t\n\x0b\x0c\r"
@@ -81,9 +84,10 @@ def advance(tops: tuple, role: str, fault: str) -> tuple[tuple, int, dict]:
                 way = (cost + price + INSERT_COST * len(inserted), rank, "I" * len(inserted) + edit, stack, inserted, new_role)
                 if after and (after not in best or way[:3] < best[after][:3]):
                     best[after] = way
+    least = min(way[0] for way in best.values())
+    best = {stack: way for stack, way in best.items() if way[0] - least <= HOPELESS}
     # an audit ends with a turn's own edit, so none is the start of another and ranks can stand for them
     ranks = {audit: i for i, audit in enumerate(sorted({way[1:3] for way in best.values()}))}
-    least = min(way[0] for way in best.values())
     tops = tuple(sorted(((stack, way[0] - least, ranks[way[1:3]]) for stack, way in best.items()), key=repr))
     return tops, least, {stack: (way[3], way[4], way[2][-1], way[5]) for stack, way in best.items()}
 

@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import (exact_topk, html_text, lattice_dedup, mixing, packing, phrase_dedup, quality, simhash_dedup,
-                          toxicity, url_rules)
+from tickwise.llm import (exact_topk, html_text, language_id, lattice_dedup, mixing, packing, phrase_dedup, quality,
+                          simhash_dedup, toxicity, url_rules)
 from tickwise.sources.tables import table_path
 
 # Words of sources, in the order of their names, share the mixture by these weights in turn.
@@ -104,3 +104,11 @@ def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages that an earlier document holds."""
     return phrase_dedup.remove_repeats(_read(spark, folder, "documents")).drop("kept")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document; a quarter of the labelled documents is held out from the fit."""
+    docs = _read(spark, folder, "documents")
+    held_out = lambda id: F.crc32(id.cast("string")) % 4 == 2
+    found = language_id.identify_languages(docs, language_id.fit_languages(docs.where(~held_out(F.col("doc_id")))))
+    return found.select(F.col("id").alias("doc_id"), held_out(F.col("id")).alias("held_out"), "lang_pred", "score")
