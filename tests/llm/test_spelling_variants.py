@@ -42,8 +42,8 @@ def variants(letters: str, words: int, seed: int) -> list[str]:
 
 
 def test_equal_to_all_pairs(spark, monkeypatch):
-    for letters, limit in (("abé", 4000), ("abcdéü", 20), ("ab", 2)):  # few letters give many neighbours, low limits many trees
-        monkeypatch.setattr(sv, "TREE_WORDS", limit)
+    for letters, limit in (("abcdéü", 4000), ("abé", 3)):  # few letters give many neighbours, low limits many trees
+        monkeypatch.setattr(sv, "TREE_LEAVES", limit)
         words = variants(letters, 150, limit)
         rows = spark.createDataFrame([(w, 1) for w in words] + [(None, 2)], "word string, n int")
         got = {r[0]: tuple(r)[1:] for r in sv.spelling_variants(rows).collect()}

@@ -3,8 +3,8 @@
 Letters are dealt into groups, and a word becomes the vector of how often it has each group. One
 inserted, deleted or replaced letter adds at most one to one count and takes at most one from
 another. So the words near a word lie where a depth-first search through a trie of the vectors
-comes with a surplus of one and a deficit of one to spend. Words found there are then compared
-letter by letter.
+comes with a surplus of one and a deficit of one to spend. A leaf holds the words of equal counts,
+and words of leaves found in this way are compared letter by letter.
 
 The trie is split by its top levels into trees of bounded size. A word searches its own tree and
 those whose top levels its budget reaches.
@@ -14,16 +14,19 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.llm.common import saved
 
-GROUPS = 16  # letter groups, thus levels of the trie
+GROUPS = 26  # letter groups, thus levels of the trie
 COUNTS = 64  # counts wrap around here, which keeps neighbours neighbours in words of any length
-TREE_WORDS = 4000  # words of one tree; larger trees are split further down
-LEAF_WORDS = 6  # words that are compared without going further down
+TREE_LEAVES = 2000  # leaves of one tree; larger trees are split further down
+FEW_LEAVES = 12  # leaves that are compared without going further down
+PAIRS = 1 << 20  # pairs of words compared at once
+WIDTH = 32  # letters of the words that are compared together
 LETTERS = r"[A-Za-zÀ-ÿ]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -66,25 +69,54 @@ def one_edit(a: str, b: str) -> bool:
     return a[same + (len(a) == len(b)):] == b[same + 1:]
 
 
-def grow(words: list[tuple[str, str]], level: int) -> list | dict:
-    """A trie over (vector, word) from ``level`` on: a list of words or a node by count."""
-    if len(words) <= LEAF_WORDS or level == GROUPS:
-        return words
+def grow(leaves: list[int], vectors: list[list[int]], level: int) -> list | dict:
+    """A trie over the vectors of some leaves from ``level`` on: a few leaves or a node by count."""
+    if len(leaves) <= FEW_LEAVES or level == GROUPS:
+        return leaves
     children: dict[str, list] = {}
-    for v, word in words:
-        children.setdefault(v[level], []).append((v, word))
-    return {count: grow(group, level + 1) for count, group in children.items()}
+    for leaf in leaves:
+        children.setdefault(vectors[leaf][level], []).append(leaf)
+    return {count: grow(group, vectors, level + 1) for count, group in children.items()}
 
 
-def search(node: list | dict, v: str, level: int, surplus: int, deficit: int) -> Iterator[str]:
-    """Words of a trie whose further counts exceed ``v`` by ``surplus`` at most and fall short
-    of it by ``deficit`` at most."""
+def search(node: list | dict, v: list[int], level: int, surplus: int, deficit: int, found: list[int]) -> None:
+    """Add the leaves of a trie whose further counts exceed ``v`` by ``surplus`` at most and
+    fall short of it by ``deficit`` at most."""
     if isinstance(node, list):
-        yield from (word for _, word in node)
+        found += node
         return
-    for by, s, d in ((0, surplus, deficit), (1, surplus - 1, deficit), (-1, surplus, deficit - 1)):
-        if s >= 0 and d >= 0 and (child := node.get(_shifted(v[level], by))) is not None:
-            yield from search(child, v, level + 1, s, d)
+    count = v[level]
+    if count in node:
+        search(node[count], v, level + 1, surplus, deficit, found)
+    if surplus and (count + 1) % COUNTS in node:
+        search(node[(count + 1) % COUNTS], v, level + 1, 0, deficit, found)
+    if deficit and (count - 1) % COUNTS in node:
+        search(node[(count - 1) % COUNTS], v, level + 1, surplus, 0, found)
+
+
+def near_in_bulk(words: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``one_edit`` for many pairs of indices into an array of words."""
+    lengths = np.char.str_len(words)
+    # an edit leaves the first letters alone or the last ones
+    ends = max(0, (int(lengths.min()) - 1) // 2)
+    first = np.unique(words.astype(f"U{ends or 1}"), return_inverse=True)[1] if ends else np.zeros(len(words), int)
+    last = np.unique([w[len(w) - ends:] for w in words.tolist()], return_inverse=True)[1]
+    close = ((first[a] == first[b]) | (last[a] == last[b])) & (np.abs(lengths[a] - lengths[b]) < 2)
+    chosen = np.flatnonzero(close)
+    letters = words.astype(f"U{WIDTH}").view(np.uint32).reshape(len(words), WIDTH)
+    a, b = a[chosen], b[chosen]
+    swap = lengths[a] > lengths[b]
+    a, b = np.where(swap, b, a), np.where(swap, a, b)
+    short, long = letters[a], letters[b]
+    differ = short != long
+    same_length = lengths[a] == lengths[b]
+    rest = np.zeros_like(differ)
+    rest[:, :-1] = short[:, :-1] != long[:, 1:]
+    inserted = ~(rest & (np.arange(WIDTH) >= differ.argmax(axis=1)[:, None])).any(axis=1)
+    near = np.where(same_length, differ.sum(axis=1) == 1, inserted)
+    for i in np.flatnonzero(lengths[b] >= WIDTH):
+        near[i] = one_edit(words[a[i]], words[b[i]])
+    return chosen[near]
 
 
 def _spent(v: str, top: str) -> tuple[int, int]:
@@ -94,16 +126,39 @@ def _spent(v: str, top: str) -> tuple[int, int]:
 
 
 def _near_words(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-    """Pairs of near words among a tree's own words, and between them and visiting ones."""
+    """Pairs of near words among a tree's own leaves, and between them and visiting ones."""
     top, level = key[0], len(key[0])
-    own = group[group["own"]]
-    trie = grow(list(zip(own["vector"], own["word"])), level)
-    pairs = []
-    for v, word, at_home in zip(group["vector"], group["word"], group["own"]):
-        surplus, deficit = _spent(v, top)
-        pairs += [(word, other) for other in search(trie, v, level, 1 - surplus, 1 - deficit)
-                  if (word < other or not at_home) and one_edit(word, other)]
-    return pd.DataFrame(pairs, columns=["a", "b"])
+    group = group.sort_values("own", ascending=False)
+    vectors, homes = group["vector"].tolist(), int(group["own"].sum())
+    counts = [[ord(c) - 48 for c in v] for v in vectors]
+    trie, equal = grow(list(range(homes)), counts, level), {v[level:]: [i] for i, v in enumerate(vectors[:homes])}
+    budgets: dict[str, tuple[int, int]] = {}
+    met: list[tuple[int, int]] = []
+    for i, v in enumerate(vectors):
+        surplus, deficit = budgets.get(v[:level]) or budgets.setdefault(v[:level], _spent(v, top))
+        if surplus and deficit:
+            found = equal.get(v[level:], [])
+        else:
+            search(trie, counts[i], level, 1 - surplus, 1 - deficit, found := [])
+        met += [(i, j) for j in found if i >= homes or i <= j]
+    sizes = group["words"].map(len).to_numpy()
+    starts, words = np.cumsum(sizes) - sizes, np.array([w for ws in group["words"] for w in ws])
+    left, right = np.array(met, np.int64).reshape(-1, 2).T
+    total = np.cumsum(sizes[left] * sizes[right])
+    near, done = [], 0
+    while done < len(left):  # compare the words of so many pairs of leaves at once
+        upto = max(done + 1, int(np.searchsorted(total, (total[done - 1] if done else 0) + PAIRS)))
+        i, j = left[done:upto], right[done:upto]
+        times = sizes[i] * sizes[j]
+        nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+        wide = np.repeat(sizes[j], times)
+        a, b = np.repeat(starts[i], times) + nth // wide, np.repeat(starts[j], times) + nth % wide
+        once = (np.repeat(i != j, times)) | (a < b)
+        a, b = a[once], b[once]
+        kept = near_in_bulk(words, a, b)
+        near.append(pd.DataFrame({"a": words[a[kept]], "b": words[b[kept]]}))
+        done = upto
+    return pd.concat(near) if near else pd.DataFrame({"a": [], "b": []}, dtype=str)
 
 
 def near_pairs(words: DataFrame) -> DataFrame:
@@ -112,27 +167,22 @@ def near_pairs(words: DataFrame) -> DataFrame:
         for frame in frames:
             yield pd.DataFrame({"word": frame["word"], "vector": frame["word"].map(vector)})
 
-    vectors = saved(words.select("word").mapInPandas(with_vectors, "word string, vector string"), "vectors")
-    tops = vectors.select(F.explode(F.sequence(F.lit(1), F.lit(GROUPS))).alias("levels"), "vector").select(
-        "levels", F.col("vector").substr(F.lit(1), F.col("levels")).alias("top"))
-    largest = tops.groupBy("levels", "top").count().groupBy("levels").agg(F.max("count").alias("words"))
-    depth = min([r["levels"] for r in largest.where(F.col("words") <= TREE_WORDS).collect()], default=GROUPS)
-
-    def visits(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known: dict[str, list[str]] = {}
+    def neighbours(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            tops = frame["vector"].str[:depth]
-            for top in tops[~tops.isin(known)].unique():
-                known[top] = sorted(other for other in reachable(top) if other > top)
-            yield frame.assign(top=tops.map(known)).explode("top").dropna()
-            if len(known) > 50_000:
-                known.clear()
-
-    trees = vectors.select(F.substring("vector", 1, depth).alias("top")).distinct()
-    guests = vectors.mapInPandas(visits, "word string, vector string, top string").join(trees, "top", "left_semi")
-    homes = vectors.withColumn("top", F.substring("vector", 1, depth))
-    met = homes.withColumn("own", F.lit(True)).unionByName(guests.withColumn("own", F.lit(False)))
-    return met.groupBy("top").applyInPandas(_near_words, "a string, b string")
+            yield pd.DataFrame([(top, other) for top in frame["top"] for other in reachable(top) if other > top], columns=["top", "other"])
+
+    leaves = saved(words.select("word").mapInPandas(with_vectors, "word string, vector string")
+                   .groupBy("vector").agg(F.collect_list("word").alias("words")), "leaves")
+    tops = leaves.select(F.explode(F.sequence(F.lit(1), F.lit(GROUPS))).alias("levels"), "vector").select(
+        "levels", F.col("vector").substr(F.lit(1), F.col("levels")).alias("top"))
+    largest = tops.groupBy("levels", "top").count().groupBy("levels").agg(F.max("count").alias("leaves"))
+    depth = min([r["levels"] for r in largest.where(F.col("leaves") <= TREE_LEAVES).collect()], default=GROUPS)
+
+    homes = leaves.withColumn("top", F.substring("vector", 1, depth))
+    trees = saved(homes.select("top").distinct(), "trees")
+    visits = trees.mapInPandas(neighbours, "top string, other string").join(trees.select(F.col("top").alias("other")), "other")
+    guests = homes.join(visits, "top").select("vector", "words", F.col("other").alias("top"), F.lit(False).alias("own"))
+    return homes.withColumn("own", F.lit(True)).unionByName(guests).groupBy("top").applyInPandas(_near_words, "a string, b string")
 
 
 def follow(forms: DataFrame) -> DataFrame:
