@@ -4,6 +4,7 @@ restart between landings; final tables equal the batch jobs over the whole input
 from __future__ import annotations
 
 import os
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from tests.compare import assert_same_rows
 from tickwise import schemas
 from tickwise.operators import bars, features, news, prices
 from tickwise.plans import incremental, jobs
-from tickwise.sources.tables import load, read_merged
+from tickwise.sources.tables import load, read_merged, table_path
 from tickwise.streaming import jobs as st
 
 
@@ -105,3 +106,32 @@ def test_scoring_stream(spark, sf0001, tmp_folder):
     st.run_available(st.article_scoring(spark, landing, lex, table, os.path.join(tmp_folder, "ck")))
     got = incremental.appended_rows(spark, table, schemas.NEWS_ARTICLES_SENTIMENT, [incremental.SCORE_LINEAGE])
     assert multiset(got) == multiset(jobs.scored_table_rows(arts, lex))
+
+
+def test_alerts_survive_stops(spark, sf001, tmp_folder):
+    ticks, news_path = load(spark, sf001, "price_ticks"), table_path(sf001, "news_articles_sentiment")
+    landing, table, ck = (os.path.join(tmp_folder, name) for name in ("ticks", "alerts", "ck"))
+    ranked = ticks.withColumn("_k", F.ntile(3).over(Window.orderBy("received_at")))
+    for k in (1, 2, 3):
+        ranked.where(F.col("_k") == k).drop("_k").coalesce(1).write.mode("append").parquet(landing)
+        st.run_available(st.news_move_alerts(spark, landing, news_path, table, ck))
+        # as if the run had stopped after its last batch wrote, but before that was noted down
+        last = max((f for f in os.listdir(os.path.join(ck, "commits")) if f.isdigit()), key=int)
+        os.remove(os.path.join(ck, "commits", last))
+    st.end_tick_feed(spark, ck, ticks.agg(F.max("ts")).first()[0] + timedelta(days=1))
+    st.run_available(st.news_move_alerts(spark, landing, news_path, table, ck))
+
+    ratio = F.col("CLOSE") / F.col("OPEN")
+    final = bars.bars_from_ticks(st.kept_prints(ticks).drop("_w")).where((F.col("OPEN") > 0) & ratio.between(0.5, 2.0) & (F.abs(ratio - 1) >= 0.005))
+    expected = st.moves_after_news(final.select("symbol", "TS", (ratio - 1).alias("MOVE")), load(spark, sf001, "news_articles_sentiment"))
+    assert expected.count() > 0
+    assert_same_rows(st.read_alerts(spark, table).toPandas(), expected.toPandas())
+
+
+def test_news_within_the_lookback(spark):
+    # made-up news; 14:30 UTC is 10:30 at the exchange
+    at = lambda h, m: datetime(2026, 3, 16, h, m, tzinfo=timezone.utc)
+    rows = [(at(14, 30), "A", 0.5), (at(14, 30), "A", 0.5), (at(13, 30), "A", 0.9), (at(13, 31), "A", float("nan")), (at(14, 31), "A", 0.1), (at(14, 0), "B", 0.2)]
+    scored = spark.createDataFrame([(f"t{s}", None, t, s, x) for t, s, x in rows], schemas.NEWS_ARTICLES_SENTIMENT)
+    moved = spark.createDataFrame([("A", datetime(2026, 3, 16, 10, 30), 0.01), ("C", datetime(2026, 3, 16, 10, 30), 0.01)], "symbol string, TS timestamp_ntz, MOVE double")
+    assert [tuple(r)[2:] for r in st.moves_after_news(moved, scored).collect()] == [(0.01, 2, 0.5)]

@@ -143,3 +143,26 @@ def late_tick_summary(ticks: DataFrame, lateness_seconds: float = 60.0) -> DataF
         F.count(F.when(F.col("_d") > lateness_seconds, 1)).alias("LATE_TICKS"),
         F.max("_d").alias("MAX_DELAY_SECONDS"))
         .withColumn("P_LATE", F.col("LATE_TICKS") / F.col("TICKS")))
+
+
+def order_flow_imbalance(ticks: DataFrame, minutes: int = 5) -> DataFrame:
+    """Bought and sold volume per (symbol, window) from prints without a side.
+
+    A print at a higher price than the last different one of its day was bought, at a lower one
+    sold; before the first change it has no side. Bad prints and those without a size are left
+    out first. IMBALANCE runs from -1 (all sold) to 1 (all bought).
+    """
+    price = F.col("price")
+    sane = (distinct_prints(ticks).where(~F.isnan("price") & (price > 0) & (F.col("size") > 0))
+            .join(tick_outliers(ticks, minutes=minutes).select("trade_id"), "trade_id", "left_anti"))
+    day = Window.partitionBy("symbol", F.to_date("ts")).orderBy("ts", "trade_id")
+    moved = F.when(F.col("_move") != 0, F.signum("_move"))
+    sided = (sane.withColumn("_move", price - F.lag(price).over(day))
+             .withColumn("_side", F.last(moved, ignorenulls=True).over(day.rowsBetween(Window.unboundedPreceding, 0))))
+    volume = lambda side: F.sum(F.when(side, F.col("size")).otherwise(0)).cast("bigint")
+    bought, sold = F.col("BUY_VOLUME"), F.col("SELL_VOLUME")
+    return (sided.groupBy("symbol", window_start("ts", minutes).alias("_w")).agg(
+        volume(F.col("_side") > 0).alias("BUY_VOLUME"), volume(F.col("_side") < 0).alias("SELL_VOLUME"),
+        volume(F.col("_side").isNull()).alias("UNSIGNED_VOLUME"))
+        .select("symbol", F.col("_w").alias("TS"), "BUY_VOLUME", "SELL_VOLUME", "UNSIGNED_VOLUME",
+                F.try_divide((bought - sold).cast("double"), bought + sold).alias("IMBALANCE")))

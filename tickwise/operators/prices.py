@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.functions.columns import is_json_string, may_hide_json, normalise_symbol
+from tickwise.functions.columns import is_json_string, may_hide_json, nan_to_null, normalise_symbol
 from tickwise.sources.tables import merge_into
 
 # Field names of one bar inside the series object, and the stored column each fills.
@@ -255,3 +255,32 @@ def bars_with_version(responses: DataFrame) -> DataFrame:
     return (series_entries(responses).where(F.col("REASON").isNull())
             .select(F.col("symbol").alias("SYMBOL"), "TS", "OPEN", "HIGH", "LOW", "CLOSE", "VOLUME",
                     F.col("fetched_at").alias("FETCHED_AT"), F.col("response_id").alias("RESPONSE_ID")))
+
+
+def compare_loads(landed: DataFrame, stored_bars: DataFrame) -> DataFrame:
+    """One row per (SYMBOL, TS) that landed or is stored, with its KIND and landed VERSIONS.
+
+    A landed bar is 'matched' if all its landed value tuples are stored, 'missing' if the bar is
+    not stored at all, and 'different' otherwise; a bar that only the table has is
+    'stored_only'. NULL and NaN are the same value, and repeats make no difference.
+    """
+    values = [c for _, c in BAR_FIELDS]
+    plain = [nan_to_null(c).alias(c) if c != "VOLUME" else F.col(c) for c in values]
+    rows = landed.select("SYMBOL", "TS", *plain, F.lit(True).alias("_landed")).unionByName(
+        stored_bars.select("SYMBOL", "TS", *plain, F.lit(False).alias("_landed")))
+    versions = rows.groupBy("SYMBOL", "TS", *values).agg(F.max("_landed").alias("_landed"), F.max(~F.col("_landed")).alias("_stored"))
+    kind = (F.when(~F.col("_any_landed"), "stored_only").when(~F.col("_any_stored"), "missing")
+            .when(F.col("_unmatched") > 0, "different").otherwise("matched"))
+    return (versions.groupBy("SYMBOL", "TS").agg(
+        F.max("_landed").alias("_any_landed"), F.max("_stored").alias("_any_stored"),
+        F.count(F.when(F.col("_landed") & ~F.col("_stored"), 1)).alias("_unmatched"),
+        F.collect_list(F.when(F.col("_landed"), F.struct(*values))).alias("VERSIONS"))
+        .select("SYMBOL", "TS", kind.alias("KIND"), "VERSIONS"))
+
+
+def load_report(compared: DataFrame) -> DataFrame:
+    """Landed bars per (SYMBOL, DAY) by what became of them, and bars that only the table has."""
+    count = lambda *kinds: F.count(F.when(F.col("KIND").isin(*kinds), 1))
+    return compared.groupBy("SYMBOL", F.to_date("TS").alias("DAY")).agg(
+        count("matched", "missing", "different").alias("LANDED"), count("matched").alias("MATCHED"), count("missing").alias("MISSING"),
+        count("different").alias("DIFFERENT"), count("stored_only").alias("STORED_ONLY"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tickwise import schemas
 from tickwise.operators import features, news, prices, sentiment
 from tickwise.sources import csv as csv_io
-from tickwise.sources.tables import append, conform, overwrite, stored
+from tickwise.sources.tables import append, conform, create_base_tables, create_table_if_missing, load, overwrite, stored
 
 log = logging.getLogger("tickwise")
 
@@ -117,3 +117,37 @@ def read_features_csv(spark: SparkSession, folder: str, extended: bool = True) -
     cols = features.EXTENDED_COLUMNS if extended else features.BASIC_COLUMNS
     ddl = ", ".join(f"{c} {'string' if c == 'SYMBOL' else 'double'}" for c in cols)
     return spark.read.schema(ddl).options(header="true", escape='"').csv(folder)
+
+
+def reconcile_price_loads(responses: DataFrame, watchlist: DataFrame, stored_bars: DataFrame, table: str) -> DataFrame:
+    """Compare what price loads should have stored with what is stored.
+
+    Writes every landed version of the missing and different bars, with its KIND, to ``table``,
+    from which they can be loaded again, and returns the counts per symbol and day.
+    """
+    landed = conform(prices.ingest_bars(responses, watchlist), schemas.STOCK_PRICES)
+    compared = stored(prices.compare_loads(landed, stored_bars), "compared_bars")
+    lost = compared.where(F.col("KIND").isin("missing", "different")).select("SYMBOL", "TS", "KIND", F.explode("VERSIONS").alias("_v"))
+    n = overwrite(lost.select("SYMBOL", "TS", "_v.*", "KIND"), table)
+    log.info("wrote %d versions of missing or different bars to %s", n, table)
+    return prices.load_report(compared)
+
+
+def refresh_feature_table(prices_df: DataFrame, scored: DataFrame, database: str) -> JobResult:
+    """Load prices and scored news into a catalog database and keep the features there.
+
+    Creates the database and its tables if they are missing, appends the price rows to
+    ``stock_prices``, replaces ``news_articles_sentiment`` and then replaces
+    ``stock_sentiment_features`` with the extended features of those two. An empty input leaves
+    its table as it is. Returns the number of price rows inserted and the feature table's name.
+    """
+    spark = prices_df.sparkSession
+    create_base_tables(spark, database)
+    features_table = f"{database}.stock_sentiment_features"
+    create_table_if_missing(spark, features_table, schemas.STOCK_SENTIMENT_FEATURES)
+    n = 0 if prices_df.isEmpty() else append(conform(prices_df, schemas.STOCK_PRICES), f"{database}.stock_prices")
+    log.info("inserted %d price rows into %s.stock_prices", n, database)
+    if not scored.isEmpty():
+        overwrite(conform(scored, schemas.NEWS_ARTICLES_SENTIMENT), f"{database}.news_articles_sentiment")
+    overwrite(features.extended_features(load(spark, database, "stock_prices"), load(spark, database, "news_articles_sentiment")), features_table)
+    return JobResult(n, features_table)

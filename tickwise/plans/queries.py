@@ -8,11 +8,14 @@ wrote, read back.
 
 from __future__ import annotations
 
+import uuid
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise import schemas
-from tickwise.operators import analytics, bars, correlation, features, indicators, news, prices, profile, sentiment, text
+from tickwise.operators import analytics, bars, correlation, features, indicators, news, prices, profile, sentiment, signals, text
 from tickwise.plans import incremental, jobs
 from tickwise.session import scratch_path
 from tickwise.sources.tables import load, overwrite, read_merged, read_table, table_path
@@ -448,6 +451,19 @@ def streaming_bars_from_ticks(spark, folder):
     return st.read_appended(spark, table, st.BAR_TABLE)
 
 
+def streaming_news_move_alerts(spark, folder):
+    """All alerts over the landed prints; the feed ends a day after the last one."""
+    from tickwise.streaming import jobs as st
+    table, ck = _stream_dirs(spark, "alerts")
+    ticks, news_table = table_path(folder, "price_ticks"), table_path(folder, "news_articles_sentiment")
+    st.run_available(st.news_move_alerts(spark, ticks, news_table, table, ck))
+    last = _t(spark, folder, "price_ticks").agg(F.max("ts")).first()[0]
+    if last is not None:
+        st.end_tick_feed(spark, ck, last + timedelta(days=1))
+        st.run_available(st.news_move_alerts(spark, ticks, news_table, table, ck))
+    return st.read_alerts(spark, table)
+
+
 def streaming_symbol_sentiment(spark, folder):
     from tickwise.streaming import jobs as st
     table, ck = _stream_dirs(spark, "symbol_sentiment")
@@ -503,3 +519,31 @@ def news_reaction_by_tone(spark, folder):
 def daily_signal_history(spark, folder):
     """The extended features as of each trading day, from the stored bars and scores."""
     return analytics.daily_signal_history(_t(spark, folder, "stock_prices"), _t(spark, folder, "news_articles_sentiment"))
+
+
+# ---- signals against returns ---------------------------------------------------------------
+
+def abnormal_returns(spark, folder):
+    return signals.abnormal_returns(_daily_returns(spark, folder))
+
+
+def news_signal_backtest(spark, folder):
+    return signals.news_signal_backtest(_t(spark, folder, "news_articles_sentiment"), _daily_returns(spark, folder))
+
+
+def order_flow_imbalance(spark, folder):
+    return bars.order_flow_imbalance(_t(spark, folder, "price_ticks"))
+
+
+# ---- checks and tables by name ---------------------------------------------------------------
+
+def price_load_reconciliation(spark, folder):
+    return jobs.reconcile_price_loads(_t(spark, folder, "price_responses"), _t(spark, folder, "watchlist"),
+                                      _t(spark, folder, "stock_prices"), scratch_path(spark, "lost_bars"))
+
+
+def catalog_feature_table(spark, folder):
+    """The feature table of a new catalog database."""
+    result = jobs.refresh_feature_table(_t(spark, folder, "stock_prices"), _t(spark, folder, "news_articles_sentiment"),
+                                        f"market_{uuid.uuid4().hex}")
+    return spark.table(result.path)

@@ -18,6 +18,7 @@ SAME_ANSWER = {
     "streaming_article_scoring": "score_news_to_table",
     "scored_articles_default_symbol": "score_news_to_table",
     "streaming_extended_features": "export_extended_features",
+    "catalog_feature_table": "export_extended_features",
 }
 
 

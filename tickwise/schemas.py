@@ -50,6 +50,10 @@ NEWS_ARTICLES_SENTIMENT = T.StructType([
     T.StructField("SENTIMENT_SCORE", T.DoubleType()),
 ])
 
+STOCK_SENTIMENT_FEATURES = T.StructType([T.StructField("SYMBOL", T.StringType())] + [
+    T.StructField(name, T.DoubleType()) for name in
+    ("AVG_DAILY_RETURN", "MAX_DAILY_RETURN", "MIN_DAILY_RETURN", "LAST_CLOSE_PRICE", "AVG_SENTIMENT")])
+
 SCORED_ARTICLES = T.StructType(NEWS_ARTICLES.fields + [T.StructField("SENTIMENT_SCORE", T.DoubleType())])
 
 PRICE_TICKS = T.StructType([

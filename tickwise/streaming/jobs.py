@@ -12,6 +12,7 @@ the same query objects run continuously with a processing-time trigger instead.
 from __future__ import annotations
 
 import os
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,11 +20,12 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tickwise import schemas
-from tickwise.functions.columns import bar_return
+from tickwise.functions.columns import bar_return, nan_to_null
 from tickwise.operators import bars as bar_ops
 from tickwise.operators import prices
+from tickwise.operators.analytics import exchange_time
 from tickwise.plans import incremental
-from tickwise.sources.tables import append, conform, overwrite
+from tickwise.sources.tables import append, conform, create_table_if_missing, overwrite, read_table, stored, table_exists
 
 
 def stream_source(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
@@ -171,6 +173,74 @@ def close_tick_bars(spark: SparkSession, ticks: DataFrame, table: str, lateness_
     _append_new_bars(spark, bar_ops.bars_from_ticks(kept), table)
 
 
+# ---- alerts on moves after news ---------------------------------------------------------------
+
+ALERT_TABLE = T.StructType([T.StructField("symbol", T.StringType()), T.StructField("TS", T.TimestampNTZType()),
+                            T.StructField("MOVE", T.DoubleType()), T.StructField("ARTICLES", T.LongType()),
+                            T.StructField("AVG_SENTIMENT", T.DoubleType())])
+
+
+def moves_after_news(moved: DataFrame, scored: DataFrame, lookback_minutes: int = 60) -> DataFrame:
+    """Bars (symbol, TS, MOVE) that have news of their symbol in the ``lookback_minutes`` up to TS, with
+    the number of distinct news rows and the mean of their scores.
+
+    Bars and news meet on the symbol and a slot of that length: a bar looks into the slot of
+    its own time and the one before, so no symbol's news is compared with all its bars.
+    """
+    span = F.expr(f"INTERVAL {int(lookback_minutes)} MINUTES")
+    slot = lambda ts: F.floor(F.expr(f"timestampdiff(MINUTE, timestamp_ntz'1970-01-01', {ts})") / int(lookback_minutes))
+    asked = moved.withColumn("_slot", F.explode(F.array(slot("TS"), slot("TS") - 1)))
+    news = (scored.where("SYMBOL is not null and PUBLISHED_AT is not null").withColumnRenamed("SYMBOL", "symbol")
+            .withColumn("_at", exchange_time("PUBLISHED_AT")).withColumn("_slot", slot("_at")))
+    # texts are compared only for news of the bars' own slots
+    near = news.join(asked.select("symbol", "_slot").distinct(), ["symbol", "_slot"], "left_semi").distinct()
+    found = near.select("symbol", "_slot", "_at", nan_to_null("SENTIMENT_SCORE").alias("_score")).join(asked, ["symbol", "_slot"])
+    return (found.where((F.col("_at") > F.col("TS") - span) & (F.col("_at") <= F.col("TS")))
+            .groupBy("symbol", "TS", "MOVE").agg(F.count(F.lit(1)).alias("ARTICLES"), F.avg("_score").alias("AVG_SENTIMENT")))
+
+
+def end_tick_feed(spark: SparkSession, checkpoint: str, at: datetime) -> None:
+    """Tell ``news_move_alerts`` that all prints of windows before ``at`` (exchange time, some time
+    after the close) have arrived, so that its next batch can finish the last windows."""
+    marker = (0, None, at, 1.0, 0, at)
+    spark.createDataFrame([marker], schemas.PRICE_TICKS).write.mode("append").parquet(checkpoint.rstrip("/") + "/feed_ends")
+
+
+def news_move_alerts(spark: SparkSession, landing: str, news: str, table: str, checkpoint: str, move: float = 0.005,
+                     lookback_minutes: int = 60, lateness_minutes: int = 10, once: bool = True) -> StreamingQuery:
+    """Append an alert for every finished 5-minute bar that moves by ``move`` or more, up or down,
+    within ``lookback_minutes`` after news about its symbol.
+
+    Prints stream from ``landing``; ``news`` is the stored table of scored articles, read anew for
+    each batch. Bars with a print far off the others (half or twice the price) give no alert.
+    Every batch owns a folder of ``table``. One that is repeated after a stop writes its folder
+    again, so no alert is lost or doubled, and earlier alerts are never read.
+    """
+    ends = checkpoint.rstrip("/") + "/feed_ends"
+    create_table_if_missing(spark, ends, schemas.PRICE_TICKS)
+    ticks = stream_source(spark, landing, schemas.PRICE_TICKS).unionByName(stream_source(spark, ends, schemas.PRICE_TICKS))
+    ratio = F.col("CLOSE") / F.col("OPEN")
+    moved = (bars_from_tick_stream(ticks, lateness_minutes).where("symbol is not null and OPEN > 0")
+             .where((F.abs(ratio - 1) >= move) & ratio.between(0.5, 2.0)).select("symbol", "TS", (ratio - 1).alias("MOVE")))
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        bars = stored(df, "moved_bars")  # reading the stream's state twice would repeat its work
+        first, last = bars.agg(F.min("TS"), F.max("TS")).first()
+        if first is None:
+            return
+        # a day more on either side covers every time zone, and lets the scan skip older files
+        recent = read_table(spark, news, schemas.NEWS_ARTICLES_SENTIMENT).where(F.col("PUBLISHED_AT").between(
+            *[F.lit(t.replace(tzinfo=timezone.utc)) for t in (first - timedelta(days=1, minutes=lookback_minutes), last + timedelta(days=1))]))
+        overwrite(moves_after_news(bars, recent, lookback_minutes), f"{table.rstrip('/')}/batch={batch_id}")
+
+    return _start(moved, checkpoint, batch, once=once)
+
+
+def read_alerts(spark: SparkSession, table: str) -> DataFrame:
+    """All alerts written so far; none before the first batch with one."""
+    return conform(spark.read.schema(ALERT_TABLE).parquet(table), ALERT_TABLE) if table_exists(spark, table) else spark.createDataFrame([], ALERT_TABLE)
+
+
 # ---- continuously maintained per-symbol tables ----------------------------------------------
 
 def symbol_sentiment(spark: SparkSession, landing: str, table: str, checkpoint: str,
