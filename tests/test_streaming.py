@@ -118,6 +118,7 @@ def test_alerts_survive_stops(spark, sf001, tmp_folder):
         # as if the run had stopped after its last batch wrote, but before that was noted down
         last = max((f for f in os.listdir(os.path.join(ck, "commits")) if f.isdigit()), key=int)
         os.remove(os.path.join(ck, "commits", last))
+        os.remove(os.path.join(ck, "commits", f".{last}.crc"))
     st.end_tick_feed(spark, ck, ticks.agg(F.max("ts")).first()[0] + timedelta(days=1))
     st.run_available(st.news_move_alerts(spark, landing, news_path, table, ck))
 
