@@ -504,6 +504,11 @@ def next_day_direction_model(spark, folder):
     return models.next_day_direction(daily_features(spark, folder))
 
 
+def news_topics(spark, folder):
+    from tickwise.operators import topics
+    return topics.news_topics(_t(spark, folder, "news_articles"))
+
+
 def symbol_clusters(spark, folder):
     from tickwise.operators import models
     clean = _clean(spark, folder).select("SYMBOL", (F.col("CLOSE") / F.col("OPEN") - 1).alias("RET"))
