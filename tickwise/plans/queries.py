@@ -540,6 +540,17 @@ def order_flow_imbalance(spark, folder):
     return bars.order_flow_imbalance(_t(spark, folder, "price_ticks"))
 
 
+# ---- search --------------------------------------------------------------------------------
+
+def ranked_news_search(spark, folder):
+    """The best stored articles for every search that was sent to the news service."""
+    from tickwise.operators import search
+    index = scratch_path(spark, "news_index")
+    search.index_articles(_t(spark, folder, "news_articles"), index, "first")
+    texts = [r["query"] for r in _t(spark, folder, "news_pages").select("query").distinct().collect()]  # hand-written, so few
+    return search.search_articles(spark, index, texts)
+
+
 # ---- checks and tables by name ---------------------------------------------------------------
 
 def price_load_reconciliation(spark, folder):
