@@ -31,11 +31,12 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 # An opening tag in the key ends an open element of these names.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}, "option": {"option"}}
+DEEPEST = 512  # open elements; what is nested deeper counts as part of the last one
 SCOPES = frozenset("article aside blockquote body div footer form header li main nav ol section table td ul".split())
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<silent>script|style|template|noscript|svg|iframe|object|title)\b(?:[^>]*/>|.*?(?:</(?P=silent)\s*>|\Z))"
-    r"|<(?P<end>/?)(?P<name>[a-z][^\s/>]*)(?P<rest>(?:\"[^\"<]*\"|'[^'<]*'|[^>\"'])*+[^>]*)>|<[!?][^>]*>", re.S | re.I)
+    r"|<(?P<end>/?)(?P<name>[a-z][^\s/>]*)(?P<rest>(?:\"[^\"<]*\"|'[^'<]*'|[^>\"'])*+[^>]*)(?:>|\Z)|<[!?][^>]*(?:>|\Z)", re.S | re.I)
 _DIGIT = re.compile(r"[0-9]")
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 
@@ -101,10 +102,10 @@ def blocks_of(html: str) -> list[tuple[tuple[str, ...], str, float]]:
                 if stack[i][0] in SCOPES:
                     break
             names = " ".join("".join(x) for x in _NAMES.findall(m["rest"])).lower() if "=" in m["rest"] else ""
-            if not m["rest"].endswith("/"):
+            if not m["rest"].endswith("/") and len(stack) < DEEPEST:
                 stack.append((name, f"{name} {names}" if names else name))
     if at < len(html):
-        read(re.sub(r"<[a-z/!][^>]*\Z", "", html[at:], flags=re.I))
+        read(html[at:])
     close()
     return out
 

@@ -92,7 +92,10 @@ def linked(batches, threshold: float):
         cut = rest.num_rows if batch is None else int(np.flatnonzero(new)[-1])
         if not cut:
             continue
-        yield from _link_runs(rest.slice(0, cut), np.r_[np.flatnonzero(new[:cut]), cut], threshold)
+        sizes = rest["vector"].slice(0, cut).combine_chunks().value_lengths().to_numpy()
+        for size in np.unique(sizes):  # the vectors of a run are equally long
+            own = np.flatnonzero(sizes == size)
+            yield from _link_runs(rest.take(own), np.r_[np.flatnonzero(new[own]), len(own)], threshold)
         rest = rest.slice(cut)
 
 
@@ -149,7 +152,7 @@ def near_duplicates(vectors: DataFrame, id: str = "vec_id", vector: str = "embed
     Returns one row per row of ``vectors``: id, n_links (other vectors linked directly) and
     component_id (the smallest id that links reach, itself included). Vectors that are NULL,
     empty, all zero or hold NULL or non-finite components, and those without a label, link
-    with nothing. Vectors must be equally long within a label.
+    with nothing. Vectors of unequal length don't link either.
 
     Equal vectors are compared once and count as often as they occur. Pairs are found with
     high probability, not certainty: about 99 in 100 at a cosine of 0.93 and more above.
@@ -160,7 +163,7 @@ def near_duplicates(vectors: DataFrame, id: str = "vec_id", vector: str = "embed
     rows = vectors.select(F.col(id).cast("bigint").alias("id"), F.col(vector).cast("array<double>").alias("vector"),
                           F.col(label).alias("label"))
     digest = [F.when(usable, F.xxhash64(F.lit(i), "label", "vector")).alias(f"digest{i}") for i in (1, 2)]
-    rows = saved(rows.select("id", *digest, F.xxhash64("label").alias("label"), F.when(usable, x).alias("vector")), "vectors")
+    rows = saved(rows.select("id", *digest, F.xxhash64("label", F.size("vector")).alias("label"), F.when(usable, x).alias("vector")), "vectors")
     same = ["digest1", "digest2"]
     nodes = saved(rows.where("digest1 is not null").groupBy(*same).agg(
         F.min("id").alias("node"), F.count(F.lit(1)).alias("copies"), F.any_value("label").alias("label"), F.any_value("vector").alias("vector")), "nodes")

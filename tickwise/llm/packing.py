@@ -10,6 +10,7 @@ allow. Pieces then take their places by their rank among the pieces of equal len
 from __future__ import annotations
 
 import json
+import re
 import unicodedata
 import zlib
 from array import array
@@ -28,6 +29,9 @@ from tickwise.llm.common import saved
 # How byte-level BPE vocabularies of this family split a text before merging.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+# White space so long that this pattern would run out of stack on it; it is one unit anyway.
+LONG_SPACE = re.compile("[\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]{10000,}")
+
 
 def byte_ranks(spec: dict) -> dict[bytes, int] | None:
     """Tokens of a byte-level BPE definition as bytes with their ids, if the ids follow the
@@ -64,9 +68,19 @@ class Encoder:
     def __call__(self, text: str) -> bytes:
         if self.fast and not any(s in text for s in self.special) and (
                 text.isascii() or not any(unicodedata.category(c) == "Cn" for c in set(text))):
-            return np.frombuffer(array("I", self.fast.encode_ordinary(text)), np.uint32).astype("<u4").tobytes()
+            return np.frombuffer(self._fast_ids(text), np.uint32).astype("<u4").tobytes()
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def _fast_ids(self, text: str) -> array:
+        ids, at = array("I"), 0
+        for run in LONG_SPACE.finditer(text) if len(text) >= 10_000 else ():
+            end = run.end() - (run.end() < len(text))  # the last character goes with the next word
+            ids.extend(self.fast.encode_ordinary(text[at:run.start()]))
+            ids.extend(self.fast._encode_single_piece(text[run.start():end]))
+            at = end
+        ids.extend(self.fast.encode_ordinary(text[at:]))
+        return ids
+
 
 def cuts(length: int) -> list[int]:
     """Lengths of the up to three parts a piece may be cut into: its two largest powers of

@@ -115,7 +115,9 @@ def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", wind
     don't remove each other's words; rows without an id keep theirs. Documents with the very
     same words as an earlier one are settled by their digest and enter no later step.
     """
-    docs = docs.select(F.col(id).cast("bigint").alias("id"), F.col(text).alias("text"))
+    # word positions belong to a text, so rows that share an id are told apart by a hash of theirs
+    row_key = ["id", "hash"]
+    docs = docs.select(F.col(id).cast("bigint").alias("id"), F.xxhash64(text).alias("hash"), F.col(text).alias("text"))
 
     def summarise(batches):
         roller = Roller()
@@ -128,19 +130,19 @@ def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", wind
                             np.asarray(key, np.uint64).view(np.int64), np.asarray(at, np.int32)))
             n, digest, keys, ats = zip(*out) if out else ((), (), (), ())
             yield pa.RecordBatch.from_arrays(
-                [batch["id"], pa.array(n, pa.int32()), pa.array(digest, pa.binary()),
+                [batch["id"], batch["hash"], pa.array(n, pa.int32()), pa.array(digest, pa.binary()),
                  pa.array(keys, pa.list_(pa.int64())), pa.array(ats, pa.list_(pa.int32()))],
-                names=["id", "n_words", "digest", "key", "at"])
+                names=[*row_key, "n_words", "digest", "key", "at"])
 
-    known = saved(docs.mapInArrow(summarise, "id bigint, n_words int, digest binary, key array<bigint>, at array<int>"), "anchors")
+    known = saved(docs.mapInArrow(summarise, "id bigint, hash bigint, n_words int, digest binary, key array<bigint>, at array<int>"), "anchors")
     first = saved(known.where(f"n_words >= {window}").groupBy("digest").agg(F.min("id").alias("first")), "first")
     known = known.join(first, "digest", "left")
-    known = saved(known.select("id", "n_words", "digest", (F.col("id") > F.col("first")).alias("copy"),
+    known = saved(known.select(*row_key, "n_words", "digest", (F.col("id") > F.col("first")).alias("copy"),
                                F.when(F.col("id") == F.col("first"), F.arrays_zip("key", "at")).alias("anchors")), "documents")
 
-    phrases = known.select("id", F.inline("anchors"))
+    phrases = known.select(*row_key, F.inline("anchors"))
     recurring = saved(phrases.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("key"), "recurring")
-    held = phrases.join(recurring, "key").groupBy("id").agg(F.collect_set("at").alias("at"))
+    held = phrases.join(recurring, "key").groupBy(*row_key).agg(F.collect_set("at").alias("at"))
     held = saved(held, "held")
 
     def windows(batches):
@@ -167,18 +169,18 @@ def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", wind
             np.add.at(near, np.maximum(seen + phrase - window, 0), 1)
             np.add.at(near, seen + 1, -1)
             at = np.flatnonzero(np.cumsum(near)[: len(hashes) - window + 1] > 0)
-            ids = np.full(len(at), row["id"])
+            ids, hashes_of = np.full(len(at), row["id"]), np.full(len(at), row["hash"])
             one, two = (roller.spans(_mix(hashes, salt), at, at + window) for salt in (3, 4))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(_mix(one, 5).view(np.int64)), pa.array(_mix(two, 6).view(np.int64)), pa.array(ids), pa.array(at.astype(np.int32))],
-                names=["one", "two", "id", "at"])
+                [pa.array(_mix(one, 5).view(np.int64)), pa.array(_mix(two, 6).view(np.int64)), pa.array(ids), pa.array(hashes_of), pa.array(at.astype(np.int32))],
+                names=["one", "two", "id", "hash", "at"])
 
-    seen = saved(docs.join(held, "id").select("id", "text", "at")
-                 .mapInArrow(windows, "one bigint, two bigint, id bigint, at int"), "windows")
+    seen = saved(docs.join(held, row_key).select(*row_key, "text", "at")
+                 .mapInArrow(windows, "one bigint, two bigint, id bigint, hash bigint, at int"), "windows")
     owner = saved(seen.groupBy("one", "two").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
                   .select("one", "two", "first"), "owners")
     covered = (seen.join(owner, ["one", "two"]).where("id > first")
-               .groupBy("id").agg(F.collect_set("at").alias("at")))
+               .groupBy(*row_key).agg(F.collect_set("at").alias("at")))
     covered = saved(covered, "covered")
 
     def cut(batches):
@@ -195,14 +197,14 @@ def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", wind
                 out.append((int(gone.sum()), kept.decode("utf-8", "surrogatepass"), hashlib.sha256(kept).digest()))
             n, kept, digest = zip(*out) if out else ((), (), ())
             yield pa.RecordBatch.from_arrays(
-                [batch["id"], pa.array(n, pa.int32()), pa.array(kept, pa.string()), pa.array(digest, pa.binary())],
-                names=["id", "n_removed", "kept", "kept_digest"])
+                [batch["id"], batch["hash"], pa.array(n, pa.int32()), pa.array(kept, pa.string()), pa.array(digest, pa.binary())],
+                names=[*row_key, "n_removed", "kept", "kept_digest"])
 
-    shortened = (docs.join(covered, "id").select("id", "text", "at")
-                 .mapInArrow(cut, "id bigint, n_removed int, kept string, kept_digest binary"))
-    shortened = saved(shortened, "shortened").dropDuplicates(["id"])
+    shortened = (docs.join(covered, row_key).select(*row_key, "text", "at")
+                 .mapInArrow(cut, "id bigint, hash bigint, n_removed int, kept string, kept_digest binary"))
+    shortened = saved(shortened, "shortened").dropDuplicates(row_key)
     nothing = F.unhex(F.sha2(F.lit(b""), 256))
-    return (known.join(shortened, "id", "left").select(
+    return (known.join(shortened, row_key, "left").select(
         F.col("id").alias(id), F.col("n_words").cast("bigint"),
         F.when(F.col("copy"), F.col("n_words")).otherwise(F.coalesce("n_removed", F.lit(0))).cast("bigint").alias("n_removed"),
         F.when(F.col("copy"), F.lit("")).otherwise(F.col("kept")).alias("kept"),
