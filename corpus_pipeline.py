@@ -27,27 +27,35 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return docs.join(rejected, docs["doc_id"] == rejected["id"], "left_anti")
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """A stored copy of ``docs`` with a number for every row in ``_row``, so that documents without
+    an id, or with the same one, are still told apart."""
+    return saved(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+
+
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    groups = simhash_groups(docs, shingle=4, distance=4)
-    others = saved(groups.where("doc_id > component_id").select(F.col("doc_id").alias("id")), "others")
-    return docs.join(others, docs["doc_id"] == others["id"], "left_anti").dropDuplicates(["doc_id"])
+    """Keep the first row of each group of near duplicates."""
+    rows = numbered(docs)
+    groups = simhash_groups(rows, id="_row", shingle=4, distance=4)
+    others = saved(groups.where("_row > component_id").select(F.col("_row").alias("_other")), "others")
+    return rows.join(others, F.col("_row") == F.col("_other"), "left_anti").select(*docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document holds; documents without any other words go.
     Shortened texts have one blank between words, all others stay as they are."""
-    cut = (remove_repeats(docs).where("n_removed > 0").dropDuplicates(["doc_id"])
-           .select(F.col("doc_id").alias("_id"), F.col("kept").alias("_kept")))
+    rows = numbered(docs)
+    cut = remove_repeats(rows, id="_row").where("n_removed > 0").select(F.col("_row").alias("_cut"), F.col("kept").alias("_kept"))
     text = F.coalesce("_kept", "text")
     changed = {"text": text, "n_chars": F.when(F.col("_kept").isNotNull(), F.length("_kept")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)}
-    return (docs.join(cut, docs["doc_id"] == cut["_id"], "left").where("_kept is null or _kept <> ''")
+    return (rows.join(cut, F.col("_row") == F.col("_cut"), "left").where("_kept is null or _kept <> ''")
             .select(*[changed.get(c, F.col(c)).alias(c) for c in docs.columns]))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document as often as the mixture of sources does."""
-    return take_copies(docs, mix_sources(docs, SOURCE_WEIGHTS))
+    rows = numbered(docs)
+    return take_copies(rows, mix_sources(rows, SOURCE_WEIGHTS, id="_row"), id="_row").select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
