@@ -98,3 +98,22 @@ def test_sides_of_prints(spark):
     ticks = spark.createDataFrame([(i, "A", at(m), p, s, at(m)) for i, m, p, s in rows], schemas.PRICE_TICKS)
     got = [tuple(r)[2:] for r in bars.order_flow_imbalance(ticks).orderBy("TS").collect()]
     assert got == [(7, 0, 10, 1.0), (1, 6, 0, -5 / 7)]
+
+
+def test_signals_that_rank_the_day_right(spark):
+    # (day, target, news, gap, momentum, volatility): news ranks like the target, gap the other way, volatility never differs
+    rows = [(DAY + dt.timedelta(days=d), t, t * (d + 1), -t, None if t < 0.2 else t, 1.0) for d in range(2) for t in (0.1, 0.2, 0.3)]
+    at_open = spark.createDataFrame(rows, "DAY date, TARGET double, news double, gap double, momentum double, volatility double")
+    got = {r["SIGNAL"]: tuple(r)[1:] for r in signals.signal_quality_report(at_open).collect()}
+    assert got == {"news": (2, 1.0, 0.0, None), "gap": (2, -1.0, 0.0, None), "momentum": (0, None, None, None), "volatility": (0, None, None, None)}
+
+
+def test_words_that_come_before_moves(spark):
+    # made-up texts; case and repeats in a text don't matter
+    rows = [("Up, UP!", "and away", 0.02)] * 3 + [(None, "Steady", 0.01)] * 2 + [(None, None, 0.01)]
+    moves = spark.createDataFrame(rows, "TITLE string, CONTENT string, MOVE double")
+    got = {r["WORD"]: tuple(r)[1:] for r in signals.market_word_lexicon(moves, min_events=2).collect()}
+    assert got.keys() == {"up", "and", "away", "steady"}
+    assert got["up"] == (3, 0.01, None)  # neither side differs within itself
+    assert got["steady"][:2] == (2, -0.0075)
+    assert signals.market_word_lexicon(moves.limit(0)).count() == 0

@@ -247,7 +247,12 @@ def merge_bars(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
 
 def merge_bars_into(responses: DataFrame, path: str) -> None:
     """Upsert the bars of landed responses into the current-bars table at ``path``, by days."""
-    merge_into(bars_with_version(responses), path, F.unix_date(F.to_date("TS")), merge_bars)
+    merge_versions_into(bars_with_version(responses), path)
+
+
+def merge_versions_into(versions: DataFrame, path: str) -> list[int]:
+    """Upsert rows of ``bars_with_version``; returns the days replaced, counted from 1970."""
+    return merge_into(versions, path, F.unix_date(F.to_date("TS")), merge_bars)
 
 
 def bars_with_version(responses: DataFrame) -> DataFrame:

@@ -3,10 +3,13 @@ approximate counts and reproducible samples."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.functions.columns import split_tokens, strip_token
+from tickwise.operators.correlation import connected_groups
 from tickwise.operators.news import ARTICLE_COLUMNS
 from tickwise.sources.tables import stored
 
@@ -94,18 +97,19 @@ def shingles(tokens: str = "_toks", size: int = 3):
     return F.when(n >= size, F.array_distinct(runs))
 
 
-def near_duplicate_articles(articles: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """All pairs of distinct articles (RAW_A < RAW_B) whose 3-token shingle sets have a Jaccard
-    similarity of at least ``threshold``, with the exact similarity.
+def alike_contents(articles: DataFrame, threshold: float = 0.8, keep: Sequence[str] = ()) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Compare the contents of distinct articles by the Jaccard similarity of their 3-token shingles.
 
-    Articles with equal tokens count as one text until the end. Two sets this similar share at
-    least one of their rarest shingles: of n shingles, the n - ceil(threshold * n) + 1 rarest
-    are enough. So texts meet on those alone, common phrases bring none together, and no pair
-    is missed. Shingles are compared by their 64-bit hashes.
+    Articles with equal tokens count as one text. Returns the articles (RAW, ``keep``, text,
+    shingles: NULL below 3 tokens), the texts with shingles (text, copies), and all pairs of texts (text_a <
+    text_b) whose SIMILARITY is at least ``threshold``. Two sets this similar share at least one
+    of their rarest shingles: of n shingles, the n - ceil(threshold * n) + 1 rarest are enough.
+    So texts meet on those alone, common phrases bring none together, and no pair is missed.
+    Shingles are compared by their 64-bit hashes.
     """
     tokens = split_tokens(F.lower(F.col("CONTENT")))
-    members = stored(articles.select("RAW", "CONTENT").distinct().select("RAW", tokens.alias("_toks")).select(
-        "RAW", F.sha2(F.concat_ws(" ", "_toks"), 256).alias("text"),
+    members = stored(articles.select("RAW", *keep, "CONTENT").distinct().select("RAW", *keep, tokens.alias("_toks")).select(
+        "RAW", *keep, F.sha2(F.concat_ws(" ", "_toks"), 256).alias("text"),
         F.transform(shingles("_toks"), lambda s: F.xxhash64(s)).alias("shingles")), "shingles")
     texts = stored(members.where("shingles is not null").groupBy("text").agg(
         F.any_value("shingles").alias("shingles"), F.count(F.lit(1)).alias("copies")), "texts")
@@ -122,8 +126,37 @@ def near_duplicate_articles(articles: DataFrame, threshold: float = 0.8) -> Data
     alike = stored(met.join(sets[0], "text_a").join(sets[1], "text_b")
                    .select("text_a", "text_b", (both / (F.size("_a") + F.size("_b") - both)).alias("SIMILARITY"))
                    .where(F.col("SIMILARITY") >= threshold), "alike")
+    return members, texts, alike
+
+
+def near_duplicate_articles(articles: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """All pairs of distinct articles (RAW_A < RAW_B) whose 3-token shingle sets have a Jaccard
+    similarity of at least ``threshold``, with the exact similarity."""
+    members, texts, alike = alike_contents(articles, threshold)
     pairs = (alike.unionByName(alike.select(F.col("text_b").alias("text_a"), F.col("text_a").alias("text_b"), "SIMILARITY"))
              .unionByName(texts.where("copies > 1").select(F.col("text").alias("text_a"), F.col("text").alias("text_b"), F.lit(1.0).alias("SIMILARITY"))))
     named = [members.select(F.col("text").alias(f"text_{x.lower()}"), F.col("RAW").alias(f"RAW_{x}")) for x in "AB"]
     return (pairs.join(named[0], "text_a").join(named[1], "text_b").where("RAW_A < RAW_B")
             .select("RAW_A", "RAW_B", "SIMILARITY"))
+
+
+def news_stories(articles: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """Every distinct article with its story: the articles that copies, and copies of copies, link.
+
+    Copies have contents of at least ``threshold`` similarity; an article too short to compare is
+    a story of its own. FIRST_RAW and FIRST_SOURCE name the story's earliest article (without a
+    time last, then by RAW), ARTICLES counts the story's articles, and DELAY_SECONDS is how
+    much later the row's own appeared. Equal texts are linked once, however many outlets
+    carry them, and no story is gathered into one task.
+    """
+    members, _, alike = alike_contents(articles, threshold, keep=["SOURCE", "PUBLISHED_AT"])
+    linked = connected_groups(alike.select(F.col("text_a").alias("A"), F.col("text_b").alias("B"))).select(
+        F.col("SYMBOL").alias("text"), F.col("GROUP_ID").alias("_group"))
+    own = F.concat(F.lit("article "), F.sha2("RAW", 256))
+    story = F.when(F.col("shingles").isNull(), own).otherwise(F.coalesce("_group", "text"))
+    rows = members.join(linked, "text", "left").select("RAW", "SOURCE", "PUBLISHED_AT", story.alias("_story"))
+    first = F.min(F.struct(F.col("PUBLISHED_AT").isNull().alias("_undated"), "PUBLISHED_AT", "RAW", "SOURCE")).alias("_first")
+    stories = rows.groupBy("_story").agg(first, F.count(F.lit(1)).alias("ARTICLES"))
+    delay = (F.unix_micros("PUBLISHED_AT") - F.unix_micros("_first.PUBLISHED_AT")) / 1e6
+    return rows.join(stories, "_story").select("RAW", "SOURCE", "PUBLISHED_AT", F.col("_first.RAW").alias("FIRST_RAW"),
+                                               F.col("_first.SOURCE").alias("FIRST_SOURCE"), "ARTICLES", delay.alias("DELAY_SECONDS"))

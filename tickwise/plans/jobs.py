@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise import schemas
-from tickwise.operators import features, news, prices, sentiment
+from tickwise.operators import features, news, prices, sentiment, training_set
 from tickwise.sources import csv as csv_io
 from tickwise.sources.tables import append, conform, create_base_tables, create_table_if_missing, load, overwrite, stored
 
@@ -151,3 +151,9 @@ def refresh_feature_table(prices_df: DataFrame, scored: DataFrame, database: str
         overwrite(conform(scored, schemas.NEWS_ARTICLES_SENTIMENT), f"{database}.news_articles_sentiment")
     overwrite(features.extended_features(load(spark, database, "stock_prices"), load(spark, database, "news_articles_sentiment")), features_table)
     return JobResult(n, features_table)
+
+
+def write_training_set(clean_bars: DataFrame, scored: DataFrame, folder: str) -> None:
+    """Write the training and test rows of short-term price models to a new ``folder``, where each
+    lies in a folder of its own (``SPLIT=train``, ``SPLIT=test``) and can be read alone."""
+    training_set.short_term_rows(clean_bars, scored).write.partitionBy("SPLIT").parquet(folder)

@@ -302,6 +302,10 @@ def near_duplicate_articles(spark, folder):
     return text.near_duplicate_articles(_t(spark, folder, "news_articles"))
 
 
+def news_stories(spark, folder):
+    return text.news_stories(_t(spark, folder, "news_articles"))
+
+
 def frequent_terms_approx(spark, folder):
     return text.frequent_terms(_t(spark, folder, "news_articles"))
 
@@ -486,6 +490,15 @@ def streaming_merge_price_bars(spark, folder):
     return read_merged(spark, table, schemas.CURRENT_BARS)
 
 
+def live_signal_table(spark, folder):
+    from tickwise.streaming.live_signals import live_signals
+    from tickwise.streaming.jobs import run_available
+    table, ck = _stream_dirs(spark, "live_signals")
+    run_available(live_signals(spark, table_path(folder, "price_responses"), table_path(folder, "news_pages"),
+                               _t(spark, folder, "watchlist"), _t(spark, folder, "sentiment_lexicon"), table, ck))
+    return read_merged(spark, table, schemas.LIVE_SIGNALS)
+
+
 # ---- learned models ----------------------------------------------------------------------
 
 def sentiment_model_from_scores(spark, folder):
@@ -536,6 +549,21 @@ def news_signal_backtest(spark, folder):
     return signals.news_signal_backtest(_t(spark, folder, "news_articles_sentiment"), _daily_returns(spark, folder))
 
 
+def signal_quality_report(spark, folder):
+    at_open = signals.signals_at_open(_t(spark, folder, "news_articles_sentiment"), _daily_returns(spark, folder), realized_volatility_daily(spark, folder))
+    return signals.signal_quality_report(at_open)
+
+
+def market_word_lexicon(spark, folder):
+    return signals.market_word_lexicon(signals.news_moves(_t(spark, folder, "news_articles_sentiment"), _daily_returns(spark, folder)))
+
+
+def short_term_training_set(spark, folder):
+    table = scratch_path(spark, "training_set")
+    jobs.write_training_set(_clean(spark, folder), _t(spark, folder, "news_articles_sentiment"), table)
+    return spark.read.schema(schemas.SHORT_TERM_ROWS).parquet(table)
+
+
 def order_flow_imbalance(spark, folder):
     return bars.order_flow_imbalance(_t(spark, folder, "price_ticks"))
 

@@ -105,3 +105,15 @@ CURRENT_BARS = T.StructType([*STOCK_PRICES.fields, T.StructField("FETCHED_AT", T
 CURRENT_ARTICLES = T.StructType([
     *NEWS_ARTICLES.fields, T.StructField("FETCHED_AT", T.TimestampType()), T.StructField("_fetch_id", T.LongType()),
     T.StructField("_page", T.IntegerType()), T.StructField("_position", T.IntegerType())])
+
+# Training rows of short-term price models, stored by SPLIT.
+SHORT_TERM_ROWS = T.StructType([
+    T.StructField("SYMBOL", T.StringType()), T.StructField("TS", T.TimestampNTZType()), T.StructField("CLOSE", T.DoubleType()),
+    T.StructField("PAST_RETURN", T.DoubleType()), T.StructField("ARTICLES", T.LongType()), T.StructField("AVG_SENTIMENT", T.DoubleType()),
+    T.StructField("FUTURE_RETURN", T.DoubleType()), T.StructField("SPLIT", T.StringType())])
+
+# Signals per symbol that a stream of prices and news keeps current.
+LIVE_SIGNALS = T.StructType([
+    T.StructField("SYMBOL", T.StringType()), T.StructField("BARS", T.LongType()), T.StructField("AVG_DAILY_RETURN", T.DoubleType()),
+    T.StructField("MAX_DAILY_RETURN", T.DoubleType()), T.StructField("MIN_DAILY_RETURN", T.DoubleType()),
+    T.StructField("LAST_CLOSE_PRICE", T.DoubleType()), T.StructField("ARTICLES", T.LongType()), T.StructField("AVG_SENTIMENT", T.DoubleType())])

@@ -111,13 +111,13 @@ def overwrite(df: DataFrame, path: str) -> int:
     return int(obs.get["rows"])
 
 
-def merge_into(incoming: DataFrame, path: str, part: Column, combine: Callable[[DataFrame | None, DataFrame], DataFrame]) -> None:
+def merge_into(incoming: DataFrame, path: str, part: Column, combine: Callable[[DataFrame | None, DataFrame], DataFrame]) -> list[int]:
     """Merge versioned rows into the table at ``path``, which the first rows create.
 
     ``part`` deals rows into parts by their key, such as a day or a hash bucket; it must be a
     whole number and few of them may exist. Only parts that ``incoming`` touches are read,
     combined and replaced. ``combine`` must give the same table in any order of batches and
-    for repeated ones, so a rerun after a stop is harmless.
+    for repeated ones, so a rerun after a stop is harmless. Returns the parts replaced.
     """
     spark = incoming.sparkSession
     staged = scratch_path(spark, "merge")
@@ -125,11 +125,12 @@ def merge_into(incoming: DataFrame, path: str, part: Column, combine: Callable[[
     incoming = spark.read.parquet(staged)
     touched = [r["_part"] for r in incoming.select("_part").distinct().collect()]
     if not touched:
-        return
+        return touched
     current = (spark.read.parquet(path).where(F.col("_part").isin(touched)).drop("_part")
                if table_exists(spark, path) else None)
     merged = combine(current, incoming.drop("_part")).withColumn("_part", part.cast("int"))
     merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_part").parquet(path)
+    return touched
 
 
 def read_merged(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -11,7 +11,6 @@ the same query objects run continuously with a processing-time trigger instead.
 
 from __future__ import annotations
 
-import os
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +31,8 @@ def stream_source(spark: SparkSession, path: str, schema: T.StructType, max_file
     """A file stream over a landing folder, or over one landed file (read through a glob that
     matches only that file, since a stream source lists a folder or a pattern)."""
     target = path.rstrip("/")
-    if os.path.isfile(target.replace("file:", "")):
+    names = [f.rsplit("/", 1)[-1] for f in spark.read.schema(schema).parquet(target).inputFiles()]
+    if names == [target.rsplit("/", 1)[-1]]:
         target = target[:-1] + "[" + target[-1] + "]"
     reader = spark.readStream.schema(schema)
     if max_files:
@@ -74,26 +74,31 @@ def news_ingest(spark: SparkSession, landing: str, table: str, checkpoint: str,
                 language: str = "en", once: bool = True) -> StreamingQuery:
     """Append articles of landed news pages once the paging rule takes them.
 
-    Pages of one search may land in any order and batch, so every landed page is kept in a
-    paging-state table inside the checkpoint folder (page envelopes, once each); each batch
-    judges the rule on all pages landed so far and appends only pages not yet committed.
+    Pages of one search may land in any order and batch, so landed pages are kept inside the
+    checkpoint folder. Each batch judges the rule anew for its own searches only, and appends
+    pages not yet committed.
     """
     src = stream_source(spark, landing, schemas.NEWS_PAGES)
-    seen_table = checkpoint.rstrip("/") + "/paging_state"
 
-    def batch(df: DataFrame, _: int) -> None:
-        seen = incremental.read_with_lineage(spark, seen_table, schemas.NEWS_PAGES, [])
-        fresh = df.distinct()
-        if seen is not None:
-            fresh = fresh.join(seen.select("fetch_id", "page"), ["fetch_id", "page"], "left_anti")
-        if not fresh.isEmpty():
-            append(fresh.repartition("fetch_id", "page"), seen_table, one_file_per_task=True)
-        landed = spark.read.schema(schemas.NEWS_PAGES).parquet(seen_table)
-        incremental.ingest_news_incremental(spark, landed, table, max_pages, language)
+    def batch(df: DataFrame, batch_id: int) -> None:
+        searches = landed_searches(df, checkpoint.rstrip("/") + "/landed_pages", batch_id)
+        incremental.ingest_news_incremental(spark, searches, table, max_pages, language)
 
     return _start(src, checkpoint, batch, once=once)
 
 
+def landed_searches(pages: DataFrame, folder: str, batch_id: int) -> DataFrame:
+    """Keep a batch of landed news pages in ``folder`` and return all pages that landed so far for
+    the batch's searches. A repeated batch replaces its own pages. Search ids grow with time,
+    so their range lets the scan skip files of older searches."""
+    spark = pages.sparkSession
+    overwrite(pages.distinct(), f"{folder}/batch={batch_id}")
+    landed = spark.read.schema(schemas.NEWS_PAGES).parquet(folder)
+    asked = landed.where(F.col("batch") == batch_id).select("fetch_id")
+    first, last = asked.agg(F.min("fetch_id"), F.max("fetch_id")).first()
+    return conform(landed.where(F.col("fetch_id").between(first, last)).join(asked.distinct(), "fetch_id", "left_semi"), schemas.NEWS_PAGES)
+
+
 def article_scoring(spark: SparkSession, articles_folder: str, lexicon: DataFrame, table: str,
                     checkpoint: str, default_symbol: str = "AAPL", once: bool = True) -> StreamingQuery:
     """Score article rows as their files are appended and append them to the sentiment
