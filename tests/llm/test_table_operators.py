@@ -140,6 +140,23 @@ def test_exact_search_equals_brute_force(spark):
     assert not found
 
 
+def test_exact_search_reads_few_exact_vectors(spark):
+    rng = np.random.default_rng(3)
+    rows = [(i, v.tolist()) for i, v in enumerate(rng.normal(size=(6000, 16)))]
+    vectors = spark.createDataFrame(rows, "id bigint, vector array<double>")
+    queries = vectors.where("id % 300 = 0")
+    left = exact_topk.possible_pairs(queries, vectors, 5).groupBy("query_id").count().collect()
+    assert len(left) == 20 and all(5 <= r["count"] <= 60 for r in left)
+
+
+def test_exact_search_with_repeated_rows_and_huge_numbers(spark):
+    rows = [(1, [1.0, 0.0]), (2, [3.0, 1.0]), (2, [3.0, 1.0]), (3, [2.0, 5.0]), (4, []), (5, [1e200, 0.0])]
+    vectors = spark.createDataFrame(rows, "id bigint, vector array<double>")
+    found = {q: [(r["id"], r["score"]) for r in exact_topk.exact_top_k(vectors.where(f"id = {q}"), vectors, 3).orderBy("rank").collect()] for q in (1, 5)}
+    assert found == {1: [(5, 1e200), (2, 3.0), (2, 3.0)], 5: [(2, 3e200), (2, 3e200), (3, 2e200)]}
+    assert exact_topk.exact_top_k(vectors.limit(0), vectors).count() == exact_topk.exact_top_k(vectors, vectors.limit(0)).count() == 0
+
+
 RULES = [("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"), ("block", "net", "/fr"), ("block", "net", "/fr/")]
 
 
