@@ -154,6 +154,9 @@ def test_exact_search_with_repeated_rows_and_huge_numbers(spark):
     vectors = spark.createDataFrame(rows, "id bigint, vector array<double>")
     found = {q: [(r["id"], r["score"]) for r in exact_topk.exact_top_k(vectors.where(f"id = {q}"), vectors, 3).orderBy("rank").collect()] for q in (1, 5)}
     assert found == {1: [(5, 1e200), (2, 3.0), (2, 3.0)], 5: [(2, 3e200), (2, 3e200), (3, 2e200)]}
+    copies = spark.createDataFrame([(i, [1.0, 2.0]) for i in range(50)], "id bigint, vector array<double>")
+    best = exact_topk.exact_top_k(copies.where("id in (1, 40)"), copies, 3).orderBy("query_id", "rank").collect()
+    assert [(r["query_id"], r["id"]) for r in best] == [(1, 0), (1, 2), (1, 3), (40, 0), (40, 1), (40, 2)]
     assert exact_topk.exact_top_k(vectors.limit(0), vectors).count() == exact_topk.exact_top_k(vectors, vectors.limit(0)).count() == 0
 
 

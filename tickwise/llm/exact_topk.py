@@ -100,7 +100,10 @@ def exact_top_k(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame
     each. Products of whole numbers are exact up
     to 2 ** 53.
     """
-    queries, vectors = saved(usable(queries), "queries"), saved(usable(vectors), "vectors")
+    # of equal vectors only the k + 1 smallest ids can be among the best, one of them being the query's own
+    copies = F.dense_rank().over(Window.partitionBy("vector").orderBy("id"))
+    vectors = saved(usable(vectors).withColumn("_copy", copies).where(F.col("_copy") <= k + 1).drop("_copy"), "vectors")
+    queries = saved(usable(queries), "queries")
     possible = possible_pairs(queries, vectors, k).groupBy("query_id", "id").agg(F.max("upper").alias("upper"))  # rows may share an id
     pairs = saved(possible.withColumn(
         "order", F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("upper"), "id"))), "pairs")
