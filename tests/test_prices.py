@@ -109,3 +109,14 @@ def test_merge_keeps_newest_fetch_in_any_order(spark):
     again = prices.merge_bars(stepwise, halves[1])
     a, b, c = (sorted(map(tuple, d.collect())) for d in (once, stepwise, again))
     assert a == b == c
+
+
+def test_bodies_are_parsed_once_and_after_they_are_dealt_out(spark, tmp_folder):
+    responses(spark).write.mode("overwrite").parquet(tmp_folder)
+    landed = spark.read.schema(schemas.PRICE_RESPONSES).parquet(tmp_folder)
+    for query in (prices.price_responses_rejected, prices.price_bars_flattened):
+        plan = query(landed)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+        parsing = [i for i, line in enumerate(plan) if "from_json" in line]
+        assert parsing and not [i for i in parsing if "Filter" in plan[i]]
+        dealt = max(i for i, line in enumerate(plan) if "Aggregate" in line)
+        assert max(parsing) < dealt  # plans list the last step first

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.functions.columns import is_json_string, may_hide_json, nan_to_null, normalise_symbol
+from tickwise.functions.columns import is_json_string, may_hide_json, nan_to_null, normalise_symbol, with_computed
 from tickwise.sources.tables import merge_into
 
 # Field names of one bar inside the series object, and the stored column each fills.
@@ -51,18 +51,16 @@ def with_series(responses: DataFrame) -> DataFrame:
     object is decoded once more with its types.
     """
     body = F.col("body")
-    keys = F.json_object_keys(body)
-    top = F.from_json(body, "map<string,string>")
-    skey = series_key(body)
-    series, hiding = F.element_at(top, skey), may_hide_json(body)
-    quoted = hiding & is_json_string(F.element_at(F.from_json(body, "map<string,variant>"), skey))
+    hiding, kinds = may_hide_json(body), F.from_json(body, "map<string,variant>")
+    parsed = with_computed(responses, _is_object=F.json_object_keys(body).isNotNull(), _series_key=series_key(body),
+                           _top=F.from_json(body, "map<string,string>"), _hiding=hiding)
+    series = F.element_at("_top", F.col("_series_key"))
+    quoted = F.col("_hiding") & is_json_string(F.element_at(kinds, F.col("_series_key")))
     texts = F.map_keys(F.map_filter(F.from_json(series, "map<string,variant>"), lambda _, v: is_json_string(v)))
-    return (responses
-            .withColumn("_is_object", keys.isNotNull())
-            .withColumn("_series_key", skey)
-            .withColumn("_series", F.when(~F.coalesce(quoted, F.lit(False)), F.from_json(series, "map<string,string>")))
-            .withColumn("_texts", F.coalesce(F.when(hiding, texts), F.array().cast("array<string>")))
-            .withColumn("_top", top))
+    return with_computed(
+        parsed,
+        _series=F.when(~F.coalesce(quoted, F.lit(False)), F.from_json(series, "map<string,string>")),
+        _texts=F.coalesce(F.when(F.col("_hiding"), texts), F.array().cast("array<string>"))).drop("_hiding")
 
 
 def _ok_status() -> Column:
@@ -95,20 +93,34 @@ def series_entries(responses: DataFrame) -> DataFrame:
     # object, has a NULL entry map and explodes to no rows, so the JSON is parsed once,
     # after the de-duplicating shuffle, instead of also in a filter pushed below it
     usable = parsed.where(_ok_status())
-    # explode_outer: a plain explode makes the optimiser infer a size(...) > 0 filter on the
-    # parsed map and push that JSON parse below the shuffle
-    entries = usable.select(
-        "response_id", "symbol", "fetched_at", "_texts",
-        F.explode_outer("_series").alias("ENTRY_KEY", "_value")).where(F.col("ENTRY_KEY").isNotNull())
-    is_text = F.array_contains("_texts", F.col("ENTRY_KEY"))
-    entries = entries.withColumn("_bar", F.when(~is_text, F.from_json(F.col("_value"), "map<string,string>")))
+    read = _parsed_entries(F.col("_series"))
+    # inline_outer: a plain inline makes the optimiser infer a size(...) > 0 filter on the
+    # parsed entries and push that JSON parse below the shuffle
+    entries = usable.select("response_id", "symbol", "fetched_at", F.inline_outer(F.transform(read, _judged_entry)))
+    return entries.where(F.col("ENTRY_KEY").isNotNull()).select(
+        "response_id", "symbol", "fetched_at", "ENTRY_KEY",
+        _entry_json(F.col("_value"), F.col("_is_text")).alias("ENTRY_VALUE"),
+        "TS", *[name for _, name in BAR_FIELDS], "REASON")
+
+
+def _parsed_entries(series: Column) -> Column:
+    """The entries of a series with their fields in ``bar``, each parsed once; needs ``_texts``."""
+    def parsed(e: Column) -> Column:
+        is_text = F.array_contains("_texts", e["key"])
+        bar = F.when(~is_text, F.from_json(e["value"], "map<string,string>"))
+        return F.struct(e["key"].alias("key"), e["value"].alias("value"), is_text.alias("is_text"), bar.alias("bar"))
+    return F.transform(F.map_entries(series), parsed)
 
+
+def _judged_entry(entry: Column) -> Column:
+    """One parsed entry as a typed bar with its REASON."""
+    key, bar = entry["key"], entry["bar"]
     null_field = F.lit(False)
     bad_number = F.lit(False)
     values = []
     for field, name in BAR_FIELDS:
-        present = F.map_contains_key(F.col("_bar"), field)
-        raw = F.element_at(F.col("_bar"), field)
+        present = F.map_contains_key(bar, field)
+        raw = F.element_at(bar, field)
         null_field = null_field | (present & raw.isNull())
         if name == "VOLUME":
             ok = raw.rlike(INTEGER_PATTERN) & raw.try_cast("bigint").isNotNull()
@@ -122,16 +134,13 @@ def series_entries(responses: DataFrame) -> DataFrame:
         bad_number = bad_number | (present & raw.isNotNull() & ~ok)
         values.append(value.alias(name))
 
-    key = F.col("ENTRY_KEY")
     ts = F.when(key.rlike(BAR_TIME_PATTERN), key.try_cast("timestamp_ntz"))
     reason = (F.when(ts.isNull(), "bad_time")
-              .when(F.col("_bar").isNull(), "not_object")
+              .when(bar.isNull(), "not_object")
               .when(null_field, "null_field")
               .when(bad_number, "bad_number"))
-    return entries.select(
-        "response_id", "symbol", "fetched_at", "ENTRY_KEY",
-        _entry_json(F.col("_value"), is_text).alias("ENTRY_VALUE"),
-        ts.alias("TS"), *values, reason.alias("REASON"))
+    return F.struct(key.alias("ENTRY_KEY"), entry["value"].alias("_value"), entry["is_text"].alias("_is_text"),
+                    ts.alias("TS"), *values, reason.alias("REASON"))
 
 
 def price_bars_flattened(responses: DataFrame) -> DataFrame:
@@ -152,13 +161,12 @@ def response_reasons(responses: DataFrame) -> DataFrame:
 
     Columns: response_id, symbol, fetched_at, status, LANDINGS, BARS, REASON, MESSAGE.
     """
-    # landings are parsed where they are read, so that only the outcome is shuffled
-    parsed = with_series(responses)
+    # bodies are dealt out before they are parsed: a file of many may be read by a single task
+    landings = responses.groupBy(*responses.columns).agg(F.count(F.lit(1)).alias("_landings"))
     entries = F.coalesce(F.col("_series"), F.create_map().cast("map<string,string>"))
     n_entries = F.size(entries)
-    ok_bars = F.aggregate(
-        F.map_entries(entries), F.lit(0).cast("bigint"),
-        lambda acc, e: acc + F.when(_entry_is_good(e["key"], e["value"]) & ~F.array_contains("_texts", e["key"]), 1).otherwise(0))
+    parsed = with_computed(with_series(landings), _entries=F.when(_ok_status() & F.col("_is_object"), _parsed_entries(entries)))
+    ok_bars = F.size(F.filter("_entries", lambda e: _entry_is_good(e["key"], e["bar"]))).cast("bigint")
     # only a string is a message; bodies with bars have none of these keys and aren't decoded again
     kinds = F.from_json(F.col("body"), "map<string,variant>")
     message = F.coalesce(*[F.when(F.element_at("_top", k).isNotNull() & is_json_string(F.element_at(kinds, F.lit(k))), F.element_at("_top", k))
@@ -170,16 +178,15 @@ def response_reasons(responses: DataFrame) -> DataFrame:
               .when(F.col("_series").isNull(), "series_not_object")
               .when(n_entries == 0, "empty_series")
               .when(F.col("_bars") == 0, "all_bars_bad"))
-    return (parsed.withColumn("_bars", F.when(_ok_status() & F.col("_is_object"), ok_bars).otherwise(0))
+    return (with_computed(parsed, _bars=F.when(F.col("_entries").isNotNull(), ok_bars).otherwise(0))
             .select("response_id", "symbol", "fetched_at", "status", F.col("_bars").alias("BARS"),
-                    reason.alias("REASON"), F.when(F.col("_is_object"), message).alias("MESSAGE"))
+                    reason.alias("REASON"), F.when(F.col("_is_object"), message).alias("MESSAGE"), "_landings")
             .groupBy("response_id", "symbol", "fetched_at", "status", "BARS", "REASON", "MESSAGE")
-            .agg(F.count(F.lit(1)).alias("LANDINGS")))
+            .agg(F.sum("_landings").alias("LANDINGS")))
 
 
-def _entry_is_good(key: Column, value: Column) -> Column:
-    """Whether one series entry yields a bar; the same rules as ``series_entries``."""
-    bar = F.from_json(value, "map<string,string>")
+def _entry_is_good(key: Column, bar: Column) -> Column:
+    """Whether one parsed series entry yields a bar; the same rules as ``series_entries``."""
     ok = key.rlike(BAR_TIME_PATTERN) & key.try_cast("timestamp_ntz").isNotNull() & bar.isNotNull()
     for field, name in BAR_FIELDS:
         raw = F.element_at(bar, field)
