@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stored stages.
 
 Each stage takes (session, documents so far, folder of tables) and returns what it keeps. Its
-result is written as Parquet and read again for the next one.
+result is written as Parquet and read again for the next one. The first stage numbers the rows in
+``_row``, by which the next two tell them apart without storing copies of their own.
 """
 
 from __future__ import annotations
@@ -24,13 +25,13 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     labels = spark.read.parquet(table_path(sf_dir, "labels")).select(F.col("doc_id").alias("id"), F.col("quality").alias("label"))
     stats = document_statistics(docs)
     rejected = saved(score_quality(stats, fit_quality(stats, labels)).where(F.col("score") < LABEL_FROM).select("id"), "rejected")
-    return docs.join(rejected, docs["doc_id"] == rejected["id"], "left_anti")
+    return docs.join(rejected, docs["doc_id"] == rejected["id"], "left_anti").withColumn("_row", F.monotonically_increasing_id())
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """A stored copy of ``docs`` with a number for every row in ``_row``, so that documents without
-    an id, or with the same one, are still told apart."""
-    return saved(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    """``docs`` with a number for every row in ``_row``, so that documents without an id, or with the
+    same one, are still told apart. It is a stored copy if an earlier stage didn't number them."""
+    return docs if "_row" in docs.columns else saved(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,8 +55,8 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document as often as the mixture of sources does."""
-    rows = numbered(docs)
-    return take_copies(rows, mix_sources(rows, SOURCE_WEIGHTS, id="_row"), id="_row").select(*docs.columns)
+    rows = numbered(docs.drop("_row"))  # its choices follow the numbers of the rows that are left
+    return take_copies(rows, mix_sources(rows, SOURCE_WEIGHTS, id="_row"), id="_row").drop("_row")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

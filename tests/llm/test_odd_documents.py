@@ -36,6 +36,14 @@ def test_shared_and_missing_ids_keep_their_documents(spark):
     assert mixed.columns == docs.columns and mixed.count() >= 4
 
 
+def test_stages_hand_on_row_numbers_instead_of_storing_copies(spark):
+    docs = spark.createDataFrame([(*document(7, sentence(1000 * i)), i) for i in range(4)], DOCUMENT + ", _row long")
+    assert corpus_pipeline.numbered(docs) is docs
+    left = corpus_pipeline.cut_repeats(spark, corpus_pipeline.keep_one_of_each(spark, docs, ""), "")
+    assert sorted(r["_row"] for r in left.collect()) == [0, 1, 2, 3]
+    assert corpus_pipeline.mix(spark, left, "").columns == docs.columns[:-1]
+
+
 def test_repeats_of_rows_that_share_an_id(spark):
     shared = sentence(0, 60)
     docs = spark.createDataFrame([(1, shared), (2, "a b " + shared), (2, sentence(500, 70) + " " + shared + " end"), (2, "short"), (2, None)], "doc_id long, text string")
