@@ -120,3 +120,17 @@ def test_bodies_are_parsed_once_and_after_they_are_dealt_out(spark, tmp_folder):
         assert parsing and not [i for i in parsing if "Filter" in plan[i]]
         dealt = max(i for i, line in enumerate(plan) if "Aggregate" in line)
         assert max(parsing) < dealt  # plans list the last step first
+
+
+def test_series_is_parsed_whole_unless_an_entry_is_not_an_object(spark):
+    # bodies made up for the test
+    bar = '"2026-01-05 09:%02d:00": {"1. open": "1.5", "2. high": "nan", "4. close": 2.50, "5. volume": "7"}'
+    odd = ['"x": "{}"', '"x": 5', '"x": [{}]', '"x": null', '"x": {}']
+    bodies = ['{"Time Series": {%s}}' % ", ".join([bar % 30, *extra, bar % 35]) for extra in ([], *[[o] for o in odd])]
+    landed = spark.createDataFrame([(i, "AA", None, 200, b) for i, b in enumerate(bodies)], schemas.PRICE_RESPONSES)
+    got = sorted(tuple(r)[3:] + (r["response_id"],) for r in prices.price_bars_flattened(landed).collect())
+    assert got == [(1.5, None, 0.0, 2.5, 7, i) for i in range(len(bodies)) for _ in range(2)]
+    rejected = {r["response_id"]: (r["ENTRY_VALUE"], r["REASON"]) for r in prices.price_bars_rejected(landed).collect()}
+    assert rejected == {1: ('"{}"', "bad_time"), 2: ("5", "bad_time"), 3: ("[{}]", "bad_time"), 4: ("null", "bad_time"), 5: ("{}", "bad_time")}
+    plan = prices.price_bars_flattened(landed)._jdf.queryExecution().optimizedPlan().toString()
+    assert "MapType(StringType,MapType(StringType,StringType" in plan

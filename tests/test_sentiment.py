@@ -9,6 +9,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tickwise.functions import columns
 from tickwise.operators import sentiment
 from tickwise.sources.tables import load
 
@@ -136,3 +137,20 @@ def test_default_symbol_only_when_column_absent(spark):
     assert shaped.first()["SYMBOL"] == "AAPL"
     with_sym = scored.withColumn("SYMBOL", F.lit(None).cast("string"))
     assert sentiment.with_default_symbol(with_sym, "AAPL").first()["SYMBOL"] is None
+
+
+def test_contrast_word_is_searched_once_a_text_not_for_every_token(spark):
+    texts = spark.createDataFrame([("k", "up but down")], "_ck string, CONTENT string")
+    plan = sentiment.explode_tokens(texts, "_ck", "CONTENT")._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    exploded = next(i for i, line in enumerate(plan) if "Generate posexplode" in line)
+    searched = [i for i, line in enumerate(plan) if "array_position" in line]
+    assert searched and min(searched) > exploded  # plans list the last step first
+
+
+def test_tokens_are_stripped_alike_in_one_pass(spark):
+    texts = ["", " ", "...", "(up)", "'tis, o'clock!", "!!! a !a! !!a", "a--b-- --", "Été» «١»", "x y   !", "é! \U0001f600 \U0001f600a\U0001f600",
+             "\t-1.5%\n\n$3\r\nU.S. \x0b_a_"]
+    df = spark.createDataFrame([(t,) for t in [*texts, None]], "t string")
+    each = F.transform(columns.split_tokens("t"), columns.strip_token)
+    rows = df.select("t", each.alias("each"), columns.stripped_tokens("t").alias("once")).collect()
+    assert [r.once for r in rows] == [r.each for r in rows]

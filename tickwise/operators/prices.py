@@ -39,28 +39,35 @@ def distinct_landings(responses: DataFrame) -> DataFrame:
 
 def series_key(body: Column) -> Column:
     """First top-level key of the body, in body order, containing ``Time Series``."""
-    keys = F.json_object_keys(body)
+    return _series_key_of(F.json_object_keys(body))
+
+
+def _series_key_of(keys: Column) -> Column:
     return F.try_element_at(F.filter(keys, lambda k: k.contains(SERIES_MARKER)), F.lit(1))
 
 
 def with_series(responses: DataFrame) -> DataFrame:
-    """Add ``_is_object``, ``_series_key``, ``_series`` (entry map, NULL if not an object) and
-    ``_texts`` (keys of entries that are strings, where a string could pass as an object).
+    """Add ``_is_object``, ``_series_key``, ``_top`` (top-level values as text), ``_series`` (the
+    series as text, NULL if it is a string), ``_fields`` (the fields of every entry, NULL unless
+    all entries are objects or null) and ``_texts`` (keys of entries that are strings, where a
+    string could pass as an object).
 
     Decoding to text drops the quotes of strings, so a body with a string that may hold an
     object is decoded once more with its types.
     """
     body = F.col("body")
-    hiding, kinds = may_hide_json(body), F.from_json(body, "map<string,variant>")
-    parsed = with_computed(responses, _is_object=F.json_object_keys(body).isNotNull(), _series_key=series_key(body),
-                           _top=F.from_json(body, "map<string,string>"), _hiding=hiding)
+    kinds = F.from_json(body, "map<string,variant>")
+    parsed = with_computed(responses, _keys=F.json_object_keys(body), _top=F.from_json(body, "map<string,string>"),
+                           _hiding=may_hide_json(body))
+    parsed = parsed.select("*", F.col("_keys").isNotNull().alias("_is_object"), _series_key_of(F.col("_keys")).alias("_series_key"))
     series = F.element_at("_top", F.col("_series_key"))
     quoted = F.col("_hiding") & is_json_string(F.element_at(kinds, F.col("_series_key")))
-    texts = F.map_keys(F.map_filter(F.from_json(series, "map<string,variant>"), lambda _, v: is_json_string(v)))
+    parsed = with_computed(parsed, _series=F.when(~F.coalesce(quoted, F.lit(False)), series))
+    texts = F.map_keys(F.map_filter(F.from_json("_series", "map<string,variant>"), lambda _, v: is_json_string(v)))
     return with_computed(
         parsed,
-        _series=F.when(~F.coalesce(quoted, F.lit(False)), F.from_json(series, "map<string,string>")),
-        _texts=F.coalesce(F.when(F.col("_hiding"), texts), F.array().cast("array<string>"))).drop("_hiding")
+        _fields=F.from_json("_series", "map<string,map<string,string>>"),
+        _texts=F.coalesce(F.when(F.col("_hiding"), texts), F.array().cast("array<string>"))).drop("_keys", "_hiding")
 
 
 def _ok_status() -> Column:
@@ -81,71 +88,83 @@ def _entry_json(value: Column, is_text: Column) -> Column:
     return F.when(value.isNull(), F.lit("null")).when(parses, value).otherwise(quoted)
 
 
-def series_entries(responses: DataFrame) -> DataFrame:
+def series_entries(responses: DataFrame, with_value: bool = True) -> DataFrame:
     """Every entry of every usable distinct response, parsed, with a ``REASON`` for dropped ones.
 
     Columns: response_id, symbol, fetched_at, ENTRY_KEY, ENTRY_VALUE, TS, OPEN..VOLUME, REASON.
     ``REASON`` is NULL for kept bars and otherwise the first of 'bad_time', 'not_object',
     'null_field' or 'bad_number'. A 'nan' price keeps the bar with NULL in that column.
+    Without ``with_value``, ENTRY_VALUE may be missing and bodies are read once less.
     """
     parsed = with_series(distinct_landings(responses))
     # only the status is filtered here: a body that is not an object, or has no series
     # object, has a NULL entry map and explodes to no rows, so the JSON is parsed once,
     # after the de-duplicating shuffle, instead of also in a filter pushed below it
     usable = parsed.where(_ok_status())
-    read = _parsed_entries(F.col("_series"))
     # inline_outer: a plain inline makes the optimiser infer a size(...) > 0 filter on the
     # parsed entries and push that JSON parse below the shuffle
-    entries = usable.select("response_id", "symbol", "fetched_at", F.inline_outer(F.transform(read, _judged_entry)))
-    return entries.where(F.col("ENTRY_KEY").isNotNull()).select(
-        "response_id", "symbol", "fetched_at", "ENTRY_KEY",
-        _entry_json(F.col("_value"), F.col("_is_text")).alias("ENTRY_VALUE"),
+    entries = usable.select("response_id", "symbol", "fetched_at", F.inline_outer(_parsed_entries(with_value)))
+    return _judged_entries(entries.where(F.col("key").isNotNull())).select(
+        "response_id", "symbol", "fetched_at", F.col("key").alias("ENTRY_KEY"),
+        _entry_json(F.col("value"), F.col("is_text")).alias("ENTRY_VALUE"),
         "TS", *[name for _, name in BAR_FIELDS], "REASON")
 
 
-def _parsed_entries(series: Column) -> Column:
-    """The entries of a series with their fields in ``bar``, each parsed once; needs ``_texts``."""
-    def parsed(e: Column) -> Column:
-        is_text = F.array_contains("_texts", e["key"])
-        bar = F.when(~is_text, F.from_json(e["value"], "map<string,string>"))
-        return F.struct(e["key"].alias("key"), e["value"].alias("value"), is_text.alias("is_text"), bar.alias("bar"))
-    return F.transform(F.map_entries(series), parsed)
+def _parsed_entries(with_value: bool) -> Column:
+    """The entries of a series, with their fields in ``bar`` and, if wanted, their text in
+    ``value``; NULL if the series is not an object. Needs the columns of ``with_series``.
 
+    Starting a parser for every entry costs far more than the parsing, so only a series with
+    an entry that is not an object has its entries parsed one by one.
+    """
+    def entry(key: Column, value: Column, is_text: Column, bar: Column) -> Column:
+        return F.struct(key.alias("key"), value.alias("value"), is_text.alias("is_text"), bar.alias("bar"))
 
-def _judged_entry(entry: Column) -> Column:
-    """One parsed entry as a typed bar with its REASON."""
-    key, bar = entry["key"], entry["bar"]
+    def parsed(e: Column) -> Column:
+        is_text = F.array_contains("_texts", e["key"])
+        return entry(e["key"], e["value"], is_text, F.when(~is_text, F.from_json(e["value"], "map<string,string>")))
+
+    values = F.map_entries(F.from_json("_series", "map<string,string>"))
+    if with_value:
+        whole = F.zip_with(values, F.map_values("_fields"), lambda e, bar: entry(e["key"], e["value"], F.lit(False), bar))
+    else:
+        no_value = F.lit(None).cast("string")
+        whole = F.transform(F.map_entries("_fields"), lambda e: entry(e["key"], no_value, F.lit(False), e["value"]))
+    return F.when(F.col("_fields").isNotNull(), whole).otherwise(F.transform(values, parsed))
+
+
+def _judged_entries(entries: DataFrame) -> DataFrame:
+    """Add the typed bar and the REASON of each parsed entry, given as ``key`` and ``bar``."""
+    bar = F.col("bar")
+    fields = {f"_{name}": F.element_at(bar, field) for field, name in BAR_FIELDS}
+    given = {f"_has_{name}": F.map_contains_key(bar, field) for field, name in BAR_FIELDS}
+    ts = F.when(F.col("key").rlike(BAR_TIME_PATTERN), F.col("key").try_cast("timestamp_ntz"))
+    read = entries.withColumns({**fields, **given, "_ts": ts})
     null_field = F.lit(False)
     bad_number = F.lit(False)
-    values = []
-    for field, name in BAR_FIELDS:
-        present = F.map_contains_key(bar, field)
-        raw = F.element_at(bar, field)
+    values = {}
+    for _, name in BAR_FIELDS:
+        present, raw = F.col(f"_has_{name}"), F.col(f"_{name}")
         null_field = null_field | (present & raw.isNull())
         if name == "VOLUME":
             ok = raw.rlike(INTEGER_PATTERN) & raw.try_cast("bigint").isNotNull()
             value = F.when(~present, F.lit(0).cast("bigint")).otherwise(raw.try_cast("bigint"))
         else:
-            is_nan = F.lower(raw) == "nan"
-            ok = raw.rlike(DECIMAL_PATTERN) | is_nan
-            value = (F.when(~present, F.lit(0.0))
-                     .when(is_nan, F.lit(None).cast("double"))
-                     .otherwise(raw.try_cast("double")))
+            ok = raw.rlike(DECIMAL_PATTERN) | (F.lower(raw) == "nan")
+            value = F.when(~present, F.lit(0.0)).otherwise(nan_to_null(raw.try_cast("double")))
         bad_number = bad_number | (present & raw.isNotNull() & ~ok)
-        values.append(value.alias(name))
+        values[name] = value
 
-    ts = F.when(key.rlike(BAR_TIME_PATTERN), key.try_cast("timestamp_ntz"))
-    reason = (F.when(ts.isNull(), "bad_time")
+    reason = (F.when(F.col("_ts").isNull(), "bad_time")
               .when(bar.isNull(), "not_object")
               .when(null_field, "null_field")
               .when(bad_number, "bad_number"))
-    return F.struct(key.alias("ENTRY_KEY"), entry["value"].alias("_value"), entry["is_text"].alias("_is_text"),
-                    ts.alias("TS"), *values, reason.alias("REASON"))
+    return with_computed(read, TS=F.col("_ts"), **values, REASON=reason)
 
 
 def price_bars_flattened(responses: DataFrame) -> DataFrame:
     """All typed bars of every usable response, tagged with the response, watchlist ignored."""
-    return (series_entries(responses).where(F.col("REASON").isNull())
+    return (series_entries(responses, with_value=False).where(F.col("REASON").isNull())
             .select("response_id", F.col("symbol").alias("SYMBOL"), "TS",
                     "OPEN", "HIGH", "LOW", "CLOSE", "VOLUME"))
 
@@ -163,9 +182,7 @@ def response_reasons(responses: DataFrame) -> DataFrame:
     """
     # bodies are dealt out before they are parsed: a file of many may be read by a single task
     landings = responses.groupBy(*responses.columns).agg(F.count(F.lit(1)).alias("_landings"))
-    entries = F.coalesce(F.col("_series"), F.create_map().cast("map<string,string>"))
-    n_entries = F.size(entries)
-    parsed = with_computed(with_series(landings), _entries=F.when(_ok_status() & F.col("_is_object"), _parsed_entries(entries)))
+    parsed = with_computed(with_series(landings), _entries=F.when(_ok_status() & F.col("_is_object"), _parsed_entries(with_value=False)))
     ok_bars = F.size(F.filter("_entries", lambda e: _entry_is_good(e["key"], e["bar"]))).cast("bigint")
     # only a string is a message; bodies with bars have none of these keys and aren't decoded again
     kinds = F.from_json(F.col("body"), "map<string,variant>")
@@ -175,8 +192,8 @@ def response_reasons(responses: DataFrame) -> DataFrame:
               .when(F.col("status") >= 400, "http_error")
               .when(F.col("body").isNull() | ~F.col("_is_object"), "not_json")
               .when(F.col("_series_key").isNull(), "no_series")
-              .when(F.col("_series").isNull(), "series_not_object")
-              .when(n_entries == 0, "empty_series")
+              .when(F.col("_entries").isNull(), "series_not_object")
+              .when(F.size("_entries") == 0, "empty_series")
               .when(F.col("_bars") == 0, "all_bars_bad"))
     return (with_computed(parsed, _bars=F.when(F.col("_entries").isNotNull(), ok_bars).otherwise(0))
             .select("response_id", "symbol", "fetched_at", "status", F.col("_bars").alias("BARS"),
@@ -264,7 +281,7 @@ def merge_versions_into(versions: DataFrame, path: str) -> list[int]:
 
 def bars_with_version(responses: DataFrame) -> DataFrame:
     """Flattened bars carrying the fetch time and id of their response, for merging."""
-    return (series_entries(responses).where(F.col("REASON").isNull())
+    return (series_entries(responses, with_value=False).where(F.col("REASON").isNull())
             .select(F.col("symbol").alias("SYMBOL"), "TS", "OPEN", "HIGH", "LOW", "CLOSE", "VOLUME",
                     F.col("fetched_at").alias("FETCHED_AT"), F.col("response_id").alias("RESPONSE_ID")))
 

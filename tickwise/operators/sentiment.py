@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickwise.functions.columns import content_key, split_tokens, strip_token
+from tickwise.functions.columns import content_key, stripped_tokens
 
 
 @dataclass(frozen=True)
@@ -82,16 +82,15 @@ def explode_tokens(texts: DataFrame, key: str, text: str, rules: ScoringRules =
     t = F.col(text)
     stage1 = texts.select(
         key, _exclamations(t, rules).alias("_bang"), t.rlike(r"\p{Ll}").alias("_has_lower"),
-        F.transform(split_tokens(t), strip_token).alias("_stripped"))
-    stage2 = stage1.withColumn("_low", F.transform("_stripped", F.lower))
+        stripped_tokens(t).alias("_stripped"))
     low = F.col("_low")
+    # beside the generator, the contrast word would be searched again for every token
+    stage2 = (stage1.withColumn("_low", F.transform("_stripped", F.lower))
+              .withColumn("_fc", F.array_position(low, rules.contrast_word)))
     zipped = F.arrays_zip(F.col("_stripped").alias("stripped"), low.alias("low"),
                           _shifted(low, 1).alias("p1"), _shifted(low, 2).alias("p2"),
                           _shifted(low, 3).alias("p3"))
-    stage3 = stage2.select(key, "_bang", "_has_lower",
-                           F.array_position(low, rules.contrast_word).alias("_fc"),
-                           F.posexplode(zipped).alias("_pos", "_tok"))
-    return stage3
+    return stage2.select(key, "_bang", "_has_lower", "_fc", F.posexplode(zipped).alias("_pos", "_tok"))
 
 
 def _context_valence(v: Column, rules: ScoringRules) -> Column:
@@ -159,7 +158,7 @@ def lexicon_term_hits(articles: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Per lexicon term: matching tokens over all rows (repeats included) and rows matched."""
     keyed = articles.where(F.length("CONTENT") > 0).withColumn("_ck", content_key("CONTENT"))
     texts = keyed.groupBy("_ck").agg(F.any_value("CONTENT").alias("_text"), F.count(F.lit(1)).alias("_rows"))
-    toks = (texts.select("_ck", "_rows", F.explode(F.transform(split_tokens(F.col("_text")), strip_token)).alias("_t"))
+    toks = (texts.select("_ck", "_rows", F.explode(stripped_tokens("_text")).alias("_t"))
             .select("_ck", "_rows", F.lower("_t").alias("term")))
     lex = lexicon.select("term")
     per_text = toks.join(lex, "term").groupBy("term", "_ck", "_rows").agg(F.count(F.lit(1)).alias("_n"))
