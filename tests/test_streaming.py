@@ -69,6 +69,25 @@ def test_tick_bars_stream(spark, sf0001, tmp_folder):
     assert multiset(st.read_appended(spark, table, st.BAR_TABLE)) == expected
 
 
+def test_closing_builds_only_missing_bars(spark, tmp_folder, monkeypatch):
+    at = lambda minute: datetime(2026, 3, 2, 9, 30) + timedelta(minutes=minute)
+    # made-up prints: (id, symbol, minute, price, size, minute of arrival); 3 comes twice, 5 is late and 6 has no price
+    rows = [(1, "A", 0, 10.0, 5, 0), (2, "A", 5, 11.0, 5, 5), (3, "A", 9, 12.0, None, 9), (3, "A", 9, 12.0, None, 9), (4, None, 14, 9.0, 1, 14),
+            (5, "A", 12, 9.0, 1, 40), (6, "A", 13, None, 1, 13), (7, "A", 15, 13.0, 2, 15), (8, "A", 20, 14.0, 2, 20)]
+    ticks = spark.createDataFrame([(i, s, at(t), p, n, at(r)) for i, s, t, p, n, r in rows], schemas.PRICE_TICKS)
+    table = os.path.join(tmp_folder, "bars")
+    every = bars.bars_from_ticks(st.kept_prints(ticks).drop("_w"))
+    every.where("minute(TS) in (30, 45, 50)").write.parquet(table)
+
+    built, build = [], bars.bars_from_ticks
+    monkeypatch.setattr(bars, "bars_from_ticks", lambda prints: built.append(sorted(r["trade_id"] for r in prints.collect())) or build(prints))
+    st.close_tick_bars(spark, ticks, table)
+    assert built == [[2, 3, 3, 4]]
+    assert multiset(st.read_appended(spark, table, st.BAR_TABLE)) == multiset(every)
+    st.close_tick_bars(spark, ticks.where("symbol is not null"), table)
+    assert len(built) == 1
+
+
 def test_features_and_symbol_sentiment_streams(spark, sf0001, tmp_folder):
     stock = load(spark, sf0001, "stock_prices")
     scored = load(spark, sf0001, "news_articles_sentiment")

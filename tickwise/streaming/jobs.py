@@ -173,9 +173,21 @@ def tick_bars(spark: SparkSession, landing: str, table: str, checkpoint: str, la
 
 def close_tick_bars(spark: SparkSession, ticks: DataFrame, table: str, lateness_minutes: int = 10) -> None:
     """End of input: every window still open is final, so append the windows the stream has
-    not emitted yet, computed from the same kept prints."""
-    kept = kept_prints(ticks, lateness_minutes).drop("_w")
-    _append_new_bars(spark, bar_ops.bars_from_ticks(kept), table)
+    not emitted yet, computed from the same kept prints.
+
+    The missing windows are found by key first. Mostly they are the last few, so only prints
+    from the first missing window to the last one are read in full and built into bars.
+    """
+    kept = kept_prints(ticks, lateness_minutes)
+    missing = kept.select("symbol", F.col("_w").alias("TS")).distinct()
+    existing = incremental.read_with_lineage(spark, table, BAR_TABLE, [])
+    if existing is not None:
+        missing = missing.join(existing.select("symbol", "TS"), ["symbol", "TS"], "left_anti")
+    first, last = missing.agg(F.min("TS").cast("string"), F.max("TS").cast("string")).first()
+    if first is None:
+        return
+    span = kept.where(f"ts >= timestamp_ntz'{first}' and ts < timestamp_ntz'{last}' + interval 5 minutes")
+    _append_new_bars(spark, bar_ops.bars_from_ticks(span.drop("_w")), table)
 
 
 # ---- alerts on moves after news ---------------------------------------------------------------
