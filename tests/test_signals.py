@@ -100,6 +100,21 @@ def test_sides_of_prints(spark):
     assert got == [(7, 0, 10, 1.0), (1, 6, 0, -5 / 7)]
 
 
+def test_sides_carry_over_windows_but_not_days(spark):
+    at = lambda day, minute: dt.datetime(2026, 3, day, 9, 30) + dt.timedelta(minutes=minute)
+    # made-up prints: (id, symbol, day, minute, price, size); 3 comes twice, C and the print without an id have wild prices
+    rows = [(1, "B", 2, 0, 10.0, 1), (2, "B", 2, 5, 11.0, 2), (3, "B", 2, 10, 11.0, 4), (3, "B", 2, 10, 11.0, 4), (4, "B", 2, 20, 11.0, 8),
+            (5, "B", 2, 21, 10.0, 16), (6, "B", 2, 25, 10.0, 32), (7, "B", 3, 0, 12.0, 64), (8, "C", 2, 0, 0.0, 1), (9, "C", 2, 5, float("nan"), 1),
+            (10, None, 2, 0, 10.0, 1), (11, None, 2, 0, 100.0, 2), (None, "D", 2, 1, 90.0, 2), (12, "D", 2, 0, 10.0, 1), (13, "D", 2, 2, 10.0, 4), (14, "D", 2, 3, 90.0, None), (15, "D", 2, 4, 10.0, 8)]
+    ticks = spark.createDataFrame([(i, s, at(d, m), p, n, at(d, m)) for i, s, d, m, p, n in rows], schemas.PRICE_TICKS)
+    flow = bars.order_flow_imbalance(ticks)
+    # prints move to drop repeats and to meet their window; then only one row a window does
+    assert flow._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 3
+    got = {(r["symbol"], r["TS"]): tuple(r)[2:5] for r in flow.collect()}
+    assert got == {("B", at(2, 0)): (0, 0, 1), ("B", at(2, 5)): (2, 0, 0), ("B", at(2, 10)): (4, 0, 0), ("B", at(2, 20)): (8, 16, 0), ("B", at(2, 25)): (0, 32, 0),
+                   ("B", at(3, 0)): (0, 0, 64), (None, at(2, 0)): (2, 0, 1), ("D", at(2, 0)): (2, 12, 1)}
+
+
 def test_signals_that_rank_the_day_right(spark):
     # (day, target, news, gap, momentum, volatility): news ranks like the target, gap the other way, volatility never differs
     rows = [(DAY + dt.timedelta(days=d), t, t * (d + 1), -t, None if t < 0.2 else t, 1.0) for d in range(2) for t in (0.1, 0.2, 0.3)]

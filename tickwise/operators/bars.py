Follow a day's prints window by window in order_flow_imbalance

Symptom: order_flow_imbalance shuffled about 13 times the size of the prints it read.
Evidence: The plan had 10 exchanges. Repeats were removed twice, prints were moved again to meet their window's median, to leave out outliers by id and to be sorted by day.
Fix: tick_outliers takes the median in a window function and can hand back all prints marked. Sides are then found within each 5-minute window where the prints already lie, and only one row a window is moved to carry the last side through the day.
Effect: at 1 GB of input CPU 986 -> 449 s, shuffle 7.26 -> 2.43 GB, spill 0.00 -> 0.00 GB, read 1.70 -> 0.55 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 419 -> 369 MB; at 6 GB of input CPU 4834 -> 1906 s, shuffle 44.74 -> 14.92 GB, spill 0.00 -> 0.00 GB, read 10.22 -> 3.31 GB, longest task 36 -> 11 s, peak JVM execution memory of a task 503 -> 470 MB; with hot keys, at 1 GB of input CPU 1034 -> 477 s, shuffle 7.26 -> 2.43 GB, spill 0.00 -> 0.00 GB, read 1.70 -> 0.55 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 419 -> 369 MB.

@@ -121,17 +121,25 @@ def vwap_daily(ticks: DataFrame) -> DataFrame:
         .select("symbol", "DAY", "TRADES", "VOLUME", (F.col("_pv") / F.col("VOLUME")).alias("VWAP")))
 
 
-def tick_outliers(ticks: DataFrame, low: float = 0.5, high: float = 2.0, minutes: int = 5) -> DataFrame:
+def tick_outliers(ticks: DataFrame, low: float = 0.5, high: float = 2.0, minutes: int = 5,
+                  mark: bool = False) -> DataFrame:
     """Prints whose price over the median positive price of their (symbol, window) is out of
-    [low, high]. The median is exact (mean of the two middle values for an even count)."""
-    prints = (distinct_prints(ticks).where(F.col("price").isNotNull())
-              .withColumn("_w", window_start("ts", minutes)))
-    medians = (prints.where(F.col("price") > 0).groupBy("symbol", "_w")
-               .agg(F.percentile("price", 0.5).alias("MEDIAN")))
-    ratio = F.col("price") / F.col("MEDIAN")
-    return (prints.join(medians, ["symbol", "_w"])
-            .select("trade_id", "symbol", "ts", "price", "MEDIAN", ratio.alias("RATIO"))
-            .where((F.col("RATIO") < low) | (F.col("RATIO") > high)))
+    [low, high]. The median is exact (mean of the two middle values for an even count).
+
+    With ``mark``, all prints that have a price come back, with their window's start in ``_w``
+    and whether they are outliers in ``OUTLIER``. They lie together by (symbol, window) and are
+    sorted by time, so a caller that follows them in time moves and sorts nothing again.
+    """
+    price = F.col("price")
+    window = (Window.partitionBy("symbol", "_w").orderBy("ts", "trade_id")
+              .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    prints = (distinct_prints(ticks).where(price.isNotNull()).withColumn("_w", window_start("ts", minutes))
+              .withColumn("MEDIAN", F.percentile(F.when(price > 0, price), 0.5).over(window))
+              .withColumn("RATIO", price / F.col("MEDIAN")))
+    outlier = F.col("symbol").isNotNull() & ((F.col("RATIO") < low) | (F.col("RATIO") > high))
+    if mark:
+        return prints.withColumn("OUTLIER", F.coalesce(outlier, F.lit(False)))
+    return prints.where(outlier).select("trade_id", "symbol", "ts", "price", "MEDIAN", "RATIO")
 
 
 def late_tick_summary(ticks: DataFrame, lateness_seconds: float = 60.0) -> DataFrame:
@@ -151,18 +159,33 @@ def order_flow_imbalance(ticks: DataFrame, minutes: int = 5) -> DataFrame:
     A print at a higher price than the last different one of its day was bought, at a lower one
     sold; before the first change it has no side. Bad prints and those without a size are left
     out first. IMBALANCE runs from -1 (all sold) to 1 (all bought).
+
+    Sides are found within each window first. Only prints before a window's first price change
+    depend on earlier windows, so the day is followed with one row per window.
     """
-    price = F.col("price")
-    sane = (distinct_prints(ticks).where(~F.isnan("price") & (price > 0) & (F.col("size") > 0))
-            .join(tick_outliers(ticks, minutes=minutes).select("trade_id"), "trade_id", "left_anti"))
-    day = Window.partitionBy("symbol", F.to_date("ts")).orderBy("ts", "trade_id")
-    moved = F.when(F.col("_move") != 0, F.signum("_move"))
-    sided = (sane.withColumn("_move", price - F.lag(price).over(day))
-             .withColumn("_side", F.last(moved, ignorenulls=True).over(day.rowsBetween(Window.unboundedPreceding, 0))))
+    price, order = F.col("price"), F.struct("ts", "trade_id")
+    sign = lambda move: F.when(move != 0, F.signum(move))
     volume = lambda side: F.sum(F.when(side, F.col("size")).otherwise(0)).cast("bigint")
+    # a print without an id can't be listed as an outlier
+    sane = (tick_outliers(ticks, minutes=minutes, mark=True).where(~F.col("OUTLIER") | F.col("trade_id").isNull())
+            .where(~F.isnan("price") & (price > 0) & (F.col("size") > 0)))
+    window = Window.partitionBy("symbol", "_w").orderBy("ts", "trade_id")
+    windows = (sane.withColumn("_move", sign(price - F.lag(price).over(window)))
+               .withColumn("_side", F.last("_move", ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, 0)))
+               .groupBy("symbol", "_w").agg(
+                   F.min_by("price", order).alias("_first"), F.max_by("price", order).alias("_last"),
+                   F.max_by("_side", order).alias("_end"), volume(F.col("_side") > 0).alias("_bought"),
+                   volume(F.col("_side") < 0).alias("_sold"), volume(F.col("_side").isNull()).alias("_start"))
+               .withColumn("_day", F.to_date("_w")))
+
+    day = Window.partitionBy("symbol", "_day").orderBy("_w")
+    before = F.last(F.coalesce("_end", "_move"), ignorenulls=True).over(day.rowsBetween(Window.unboundedPreceding, -1))
+    sided = (windows.withColumn("_move", sign(F.col("_first") - F.lag("_last").over(day)))
+             .withColumn("_side", F.coalesce("_move", before)))
+    start = lambda side: F.when(side, F.col("_start")).otherwise(0)
     bought, sold = F.col("BUY_VOLUME"), F.col("SELL_VOLUME")
-    return (sided.groupBy("symbol", window_start("ts", minutes).alias("_w")).agg(
-        volume(F.col("_side") > 0).alias("BUY_VOLUME"), volume(F.col("_side") < 0).alias("SELL_VOLUME"),
-        volume(F.col("_side").isNull()).alias("UNSIGNED_VOLUME"))
-        .select("symbol", F.col("_w").alias("TS"), "BUY_VOLUME", "SELL_VOLUME", "UNSIGNED_VOLUME",
-                F.try_divide((bought - sold).cast("double"), bought + sold).alias("IMBALANCE")))
+    return (sided.select("symbol", F.col("_w").alias("TS"),
+                         (F.col("_bought") + start(F.col("_side") > 0)).alias("BUY_VOLUME"),
+                         (F.col("_sold") + start(F.col("_side") < 0)).alias("SELL_VOLUME"),
+                         start(F.col("_side").isNull()).alias("UNSIGNED_VOLUME"))
+            .withColumn("IMBALANCE", F.try_divide((bought - sold).cast("double"), bought + sold)))
