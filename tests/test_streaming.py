@@ -148,6 +148,27 @@ def test_alerts_survive_stops(spark, sf001, tmp_folder):
     assert_same_rows(st.read_alerts(spark, table).toPandas(), expected.toPandas())
 
 
+def test_alerts_need_no_print_ids(spark, tmp_folder):
+    at = lambda minute: datetime(2026, 3, 16, 10, 30) + timedelta(minutes=minute)
+    # made-up prints: (id, symbol, minute, price); 2 comes again in the next landing, and the last window ends with the feed
+    landings = [[(1, "A", 0, 10.0), (2, "A", 1, 10.1), (2, "A", 1, 10.1), (3, None, 1, 10.0), (4, None, 2, 11.0), (5, "B", 1, 0.0), (6, "B", 2, 5.0)],
+                [(2, "A", 1, 10.1), (7, "A", 2, 10.2), (8, "A", 6, None), (9, "A", 30, 10.0), (10, "A", 31, 10.0)], [(11, "A", 55, 10.0), (12, "A", 56, 9.0)]]
+    news = os.path.join(tmp_folder, "news")
+    scored = [(f"t{s}", None, datetime(2026, 3, 16, 14, 29, tzinfo=timezone.utc), s, 0.5) for s in ("A", "B", None)]
+    spark.createDataFrame(scored, schemas.NEWS_ARTICLES_SENTIMENT).write.parquet(news)
+    landing, table, ck = (os.path.join(tmp_folder, name) for name in ("ticks", "alerts", "ck"))
+    for rows in landings:
+        spark.createDataFrame([(i, s, at(m), p, 1, at(m)) for i, s, m, p in rows], schemas.PRICE_TICKS).coalesce(1).write.mode("append").parquet(landing)
+        query = st.news_move_alerts(spark, landing, news, table, ck)
+        st.run_available(query)
+        operators = [o["operatorName"] for o in query.lastProgress["stateOperators"]]
+        assert operators == ["stateStoreSave"]  # bars only
+    st.end_tick_feed(spark, ck, at(24 * 60))
+    st.run_available(st.news_move_alerts(spark, landing, news, table, ck))
+    got = sorted((r["symbol"], r["TS"], round(r["MOVE"], 9), r["ARTICLES"]) for r in st.read_alerts(spark, table).collect())
+    assert got == [("A", at(0), 0.02, 1), ("A", at(55), -0.1, 1)]
+
+
 def test_news_within_the_lookback(spark):
     # made-up news; 14:30 UTC is 10:30 at the exchange
     at = lambda h, m: datetime(2026, 3, 16, h, m, tzinfo=timezone.utc)

@@ -121,7 +121,7 @@ def kept_prints(ticks: DataFrame, lateness_minutes: int = 10, minutes: int = 5)
             .where(F.col("received_at") <= F.col("_w") + F.expr(f"INTERVAL {minutes + lateness_minutes} MINUTES")))
 
 
-def bars_from_tick_stream(ticks: DataFrame, lateness_minutes: int = 10, minutes: int = 5) -> DataFrame:
+def bars_from_tick_stream(ticks: DataFrame, lateness_minutes: int = 10, minutes: int = 5, volumes: bool = True) -> DataFrame:
     """Final OHLCV bars per (symbol, window) from a stream of prints in arrival order.
 
     A print is late, and dropped, when it arrives after its window's end plus the lateness
@@ -130,19 +130,24 @@ def bars_from_tick_stream(ticks: DataFrame, lateness_minutes: int = 10, minutes:
     early: once a print of a window closing after C + bar + L has arrived, the clock has
     passed C, so every print that may still count for the window at C has arrived. The
     aggregation is Spark's own streaming aggregate (JVM-side, state in the checkpoint), in
-    append mode, so each window is emitted exactly once. Replayed prints count once.
+    append mode, so each window is emitted exactly once.
+
+    Replayed prints count once in VOLUME and TRADES, for which the ids of recent prints are kept.
+    Prices are the same however often a print comes, so without ``volumes`` these two columns are
+    left out, no ids are kept, and prints are combined by window where they are read.
     """
     delay = minutes + lateness_minutes
     kept = (kept_prints(ticks, lateness_minutes, minutes)
             .withColumn("_close", (F.col("_w") + F.expr(f"INTERVAL {delay} MINUTES")).cast("timestamp"))
-            .withWatermark("_close", f"{delay} minutes")
-            .dropDuplicatesWithinWatermark(["trade_id"]))
+            .withWatermark("_close", f"{delay} minutes"))
+    if volumes:
+        kept = kept.dropDuplicatesWithinWatermark(["trade_id"])
     order = F.struct("ts", "trade_id")
     return (kept.groupBy("symbol", "_w", "_close").agg(
         F.min_by("price", order).alias("OPEN"), F.max("price").alias("HIGH"), F.min("price").alias("LOW"),
         F.max_by("price", order).alias("CLOSE"), F.sum(F.coalesce("size", F.lit(0))).cast("bigint").alias("VOLUME"),
         F.count(F.lit(1)).alias("TRADES"))
-        .select("symbol", F.col("_w").alias("TS"), "OPEN", "HIGH", "LOW", "CLOSE", "VOLUME", "TRADES"))
+        .select("symbol", F.col("_w").alias("TS"), "OPEN", "HIGH", "LOW", "CLOSE", *(["VOLUME", "TRADES"] if volumes else [])))
 
 
 BAR_TABLE = T.StructType([T.StructField("symbol", T.StringType()), T.StructField("TS", T.TimestampNTZType()),
@@ -237,11 +242,13 @@ def news_move_alerts(spark: SparkSession, landing: str, news: str, table: str, c
     create_table_if_missing(spark, ends, schemas.PRICE_TICKS)
     ticks = stream_source(spark, landing, schemas.PRICE_TICKS).unionByName(stream_source(spark, ends, schemas.PRICE_TICKS))
     ratio = F.col("CLOSE") / F.col("OPEN")
-    moved = (bars_from_tick_stream(ticks, lateness_minutes).where("symbol is not null and OPEN > 0")
+    moved = (bars_from_tick_stream(ticks, lateness_minutes, volumes=False).where("OPEN > 0")
              .where((F.abs(ratio - 1) >= move) & ratio.between(0.5, 2.0)).select("symbol", "TS", (ratio - 1).alias("MOVE")))
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        bars = stored(df, "moved_bars")  # reading the stream's state twice would repeat its work
+        # Markers have no symbol. They are dropped only here, as Spark would move this filter
+        # before the watermark, which a marker must reach to finish the last windows.
+        bars = stored(df.where("symbol is not null"), "moved_bars")  # reading the stream's state twice would repeat its work
         first, last = bars.agg(F.min("TS"), F.max("TS")).first()
         if first is None:
             return
